@@ -178,16 +178,21 @@ def export_csv(df: DataFrame, target: str) -> str:
     """
     (df.write.mode("overwrite")
        .option("header", "true").option("encoding", "UTF-8")
-       .option("nullValue", None).option("emptyValue", '""')
-       .option("dateFormat", "yyyy-MM-dd")
+       .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
        .csv(target))
     return target
 
 
 def read_exported_csv(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """Read an export back as text, every column a string."""
+    """Read an export back as text, every column a string.
+
+    An unquoted empty field is NULL and a quoted empty field ("") is the
+    empty string: the NULL marker is set to a character that never occurs
+    unquoted, so only truly empty fields map to NULL.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.option("header", "true").option("encoding", "UTF-8")
+                 .option("nullValue", "\u0001").option("emptyValue", "")
                  .schema(schema).csv(target))
 
 
