@@ -66,7 +66,7 @@ def scd2_fold(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str],
     versions = (opens
                 .withColumn("_next", F.lead("_batch").over(ordered))
                 # a same-day change replaces the stored version of that day
-                .filter(~((F.col("_pos") == 0) & (F.col("_next") == F.col("_batch")))))
+                .filter(~((F.col("_pos") == 0) & F.col("_next").eqNullSafe(F.col("_batch")))))
     return versions.select(
         *base,
         F.col("_batch").alias("effective_date"),

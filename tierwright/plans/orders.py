@@ -276,3 +276,65 @@ RETENTION_PURGE_SQL = f"""
 SELECT order_id, effective_date, end_date, is_current, order_amount
 FROM ({SILVER_ORDERS_SQL}) WHERE is_current OR end_date >= DATE '2025-04-01'
 """
+
+_RATES_SQL = """
+SELECT customer_id,
+       CASE WHEN r >= 0 AND r <= 1 THEN r ELSE 0 END::DECIMAL(5,4) AS discount_pct
+FROM (SELECT customer_id, arg_max(discount_pct, (updated_at, discount_pct)) AS r
+      FROM discount_rates GROUP BY customer_id)
+"""
+
+FACT_ORDERS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, date_trunc('month', o.order_date)::DATE AS month_year,
+       o.order_amount, d.disc AS discount_amount, CAST(o.order_amount - d.disc AS DECIMAL(10,2)) AS net_amount,
+       o.status
+FROM ({CURRENT_ORDERS_SQL}) o
+LEFT JOIN ({_RATES_SQL}) r USING (customer_id),
+LATERAL (SELECT CAST(round(o.order_amount * coalesce(r.discount_pct, 0), 2) AS DECIMAL(10,2)) AS disc) d
+"""
+
+_CURRENT_CUSTOMERS_SQL = """
+SELECT cust_id AS customer_id, cust_name AS name, address, email, country, segment FROM (
+  SELECT *, lead(snapshot_date) OVER (PARTITION BY cust_id ORDER BY snapshot_date) AS nxt FROM (
+    SELECT *, lag(address) OVER w AS pa, row_number() OVER w AS k FROM (
+      SELECT * FROM customer_snapshots
+      QUALIFY row_number() OVER (PARTITION BY cust_id, snapshot_date ORDER BY _loaded_at DESC,
+              address DESC NULLS LAST, cust_name DESC NULLS LAST, email DESC NULLS LAST,
+              country DESC NULLS LAST, segment DESC NULLS LAST) = 1)
+    WINDOW w AS (PARTITION BY cust_id ORDER BY snapshot_date))
+  WHERE k = 1 OR pa IS DISTINCT FROM address)
+WHERE nxt IS NULL
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+SELECT c.customer_id, c.name AS customer_name, c.country, c.segment,
+       CAST(coalesce(sum(o.order_amount), 0) AS DECIMAL(15,2)) AS lifetime_value,
+       max(o.order_date) AS last_order_date
+FROM ({_CURRENT_CUSTOMERS_SQL}) c LEFT JOIN ({CURRENT_ORDERS_SQL}) o USING (customer_id)
+GROUP BY ALL
+"""
+
+COUNTRY_TOTALS_SQL = f"""
+WITH t AS (SELECT customer_id, count(*) AS n, sum(order_amount) AS amt
+           FROM ({CURRENT_ORDERS_SQL}) GROUP BY customer_id)
+SELECT upper(trim(c.country)) AS country, count(*) AS customers, sum(n) AS order_count,
+       CAST(sum(amt) AS DECIMAL(15,2)) AS total_amount
+FROM t LEFT JOIN ({_CURRENT_CUSTOMERS_SQL}) c USING (customer_id) GROUP BY ALL
+"""
+
+ENRICH_ORDERS_LOOKUP_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_amount, coalesce(c.country, 'UNKNOWN') AS country,
+       coalesce(c.segment, 'UNKNOWN') AS segment, coalesce(r.discount_pct, 0)::DECIMAL(5,4) AS discount_pct
+FROM ({CURRENT_ORDERS_SQL}) o LEFT JOIN ({_CURRENT_CUSTOMERS_SQL}) c USING (customer_id)
+LEFT JOIN ({_RATES_SQL}) r USING (customer_id)
+"""
+
+CURRENT_ORDERS_WITH_CUSTOMERS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_amount, c.name
+FROM ({CURRENT_ORDERS_SQL}) o JOIN ({_CURRENT_CUSTOMERS_SQL}) c USING (customer_id)
+"""
+
+ORDERS_MISSING_CUSTOMER_SQL = f"""
+SELECT order_id, customer_id, order_date FROM ({CURRENT_ORDERS_SQL}) o
+WHERE NOT EXISTS (SELECT 1 FROM ({_CURRENT_CUSTOMERS_SQL}) c WHERE c.customer_id = o.customer_id)
+"""

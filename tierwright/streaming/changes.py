@@ -104,7 +104,9 @@ def capture_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
 def _run(stream: DataFrame, fn, checkpoint: str, trigger: str | None, name: str,
          output_mode: str = "append") -> None:
     w = (stream.writeStream.foreachBatch(fn).outputMode(output_mode)
-         .option("checkpointLocation", checkpoint).queryName(name))
+         .option("checkpointLocation", checkpoint))
+    if name:
+        w = w.queryName(name)
     w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
     q = w.start()
     if trigger:
