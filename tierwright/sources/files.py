@@ -173,12 +173,14 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 def export_csv(df: DataFrame, target: str) -> str:
     """Write a result as CSV files with a header, replacing an earlier export.
 
-    Decimals keep their scale, dates are ISO, NULL is written as nothing and
-    an empty string as "" so the two stay apart when read back.
+    Decimals keep their scale, dates are ISO, text keeps its spaces, NULL is
+    written as nothing and an empty string as "" so the two stay apart when
+    read back.
     """
     (df.write.mode("overwrite")
        .option("header", "true").option("encoding", "UTF-8")
        .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(target))
     return target
 
@@ -193,6 +195,8 @@ def read_exported_csv(spark: SparkSession, target: str, columns: Sequence[str])
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.option("header", "true").option("encoding", "UTF-8")
                  .option("nullValue", "\u0001").option("emptyValue", "")
+                 .option("ignoreLeadingWhiteSpace", "false")
+                 .option("ignoreTrailingWhiteSpace", "false")
                  .schema(schema).csv(target))
 
 
