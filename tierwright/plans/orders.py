@@ -16,7 +16,8 @@ from tierwright.operators import gold
 from tierwright.operators.scd import scd2_current
 from tierwright.operators.silver_customers import merge_snapshots
 from tierwright.operators.silver_orders import SILVER_COLUMNS, merge_loads
-from tierwright.session import ensure_utc
+from tierwright.session import ensure_utc, out_dir
+from tierwright.sources.files import overwrite_partitions, publish, read_published
 from tierwright.sources.tables import read_table
 
 
@@ -133,9 +134,14 @@ def enrich_orders_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
                       .alias("discount_pct"))
 
 
-def fact_orders_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold order fact from current silver orders, rebuilt fully."""
-    return gold.fact_orders(current_orders(spark, source_dir), discount_rates(spark, source_dir))
+def fact_orders_build(spark: SparkSession, source_dir: str,
+                      target_root: str | None = None) -> DataFrame:
+    """Gold order fact from current silver orders, rebuilt fully and published
+    as a new version of gold fact_orders only once it is completely written."""
+    root = out_dir(spark, target_root, "gold-fact-orders")
+    publish(gold.fact_orders(current_orders(spark, source_dir), discount_rates(spark, source_dir)),
+            root)
+    return read_published(spark, root)
 
 
 def fact_orders_refresh(spark: SparkSession, source_dir: str,
@@ -146,14 +152,30 @@ def fact_orders_refresh(spark: SparkSession, source_dir: str,
     rates = discount_rates(spark, source_dir)
     before = silver_orders(spark, source_dir,
                            through=dt.date.fromisoformat(first_refresh_load) - dt.timedelta(days=1))
-    facts = gold.fact_orders(scd2_current(before), rates)
+    base = out_dir(spark, None, "gold-fact-refresh")
+    table = f"{base}/fact_orders"
+    gold.fact_orders(scd2_current(before), rates).write.partitionBy("month_year").parquet(table)
+    stored = spark.read.parquet(table)
     changed = current_orders(spark, source_dir).filter(F.col("effective_date") >= since)
-    return gold.refresh_facts(facts, changed, rates)
-
-
-def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold monthly sales per customer over current orders."""
-    return gold.monthly_sales(current_orders(spark, source_dir))
+    fresh = gold.fact_orders(changed, rates)
+    # only the months holding an upserted order, before or after, are rewritten
+    ids = fresh.select("order_id")
+    months = (fresh.select("month_year")
+              .unionByName(stored.join(ids, "order_id", "left_semi").select("month_year"))
+              .distinct())
+    kept = stored.join(months, "month_year", "left_semi").join(ids, "order_id", "left_anti")
+    overwrite_partitions(kept.unionByName(fresh.select(*stored.columns)), table, "month_year",
+                         f"{base}/staging")
+    return spark.read.parquet(table).select(*gold.FACT_COLUMNS)
+
+
+def monthly_sales(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Gold monthly sales per customer over current orders, written to gold
+    agg_monthly_sales (partitioned by month) and read back."""
+    table = path or f"{out_dir(spark, None, 'gold-monthly-sales')}/agg_monthly_sales"
+    gold.monthly_sales(current_orders(spark, source_dir)).write.partitionBy("month_year") \
+        .parquet(table)
+    return spark.read.parquet(table).select(*gold.MONTHLY_COLUMNS)
 
 
 def monthly_sales_refresh(spark: SparkSession, source_dir: str,
@@ -178,14 +200,28 @@ def monthly_sales_refresh(spark: SparkSession, source_dir: str,
                   .select(month_start("order_date").alias("month_year"), "customer_id"))
 
     final_current = scd2_current(final)
-    touched = groups(before_current).unionByName(groups(final_current))
-    return gold.refresh_monthly_sales(stored, final_current, touched)
-
-
-def dim_customers_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold customer dimension with lifetime value and last order date."""
-    return gold.dim_customers(current_customers(spark, source_dir),
-                              current_orders(spark, source_dir))
+    touched = groups(before_current).unionByName(groups(final_current)).distinct()
+    base = out_dir(spark, None, "gold-monthly-refresh")
+    table = f"{base}/agg_monthly_sales"
+    stored.write.partitionBy("month_year").parquet(table)
+    stored = spark.read.parquet(table)
+    # only the months of touched groups are rewritten; inside them, untouched
+    # groups keep their stored rows
+    months = touched.select("month_year").distinct()
+    refreshed = gold.refresh_monthly_sales(stored.join(months, "month_year", "left_semi"),
+                                           final_current, touched)
+    overwrite_partitions(refreshed.select(*stored.columns), table, "month_year", f"{base}/staging")
+    return spark.read.parquet(table).select(*gold.MONTHLY_COLUMNS)
+
+
+def dim_customers_build(spark: SparkSession, source_dir: str,
+                        target_root: str | None = None) -> DataFrame:
+    """Gold customer dimension with lifetime value and last order date,
+    published as gold dim_customers."""
+    root = out_dir(spark, target_root, "gold-dim-customers")
+    publish(gold.dim_customers(current_customers(spark, source_dir),
+                               current_orders(spark, source_dir)), root)
+    return read_published(spark, root)
 
 
 def customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,12 +240,23 @@ def monthly_status_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.status_pivot(current_orders(spark, source_dir))
 
 
-def retention_purge(spark: SparkSession, source_dir: str, cutoff: str = "2025-04-01") -> DataFrame:
-    """Silver versions kept by retention: current ones always, closed ones
-    ending on or after the cutoff."""
+def retention_purge(spark: SparkSession, source_dir: str, cutoff: str = "2025-04-01",
+                    target: str | None = None) -> DataFrame:
+    """Apply retention to bronze and silver and return the silver versions kept.
+
+    Bronze keeps the load-date partitions on or after the cutoff (the filter
+    on the partition column prunes the older ones at the scan); silver keeps
+    current versions always and closed ones ending on or after the cutoff.
+    Both are rewritten to new locations, never over the tables being read.
+    """
     from tierwright.sources.files import apply_retention
-    silver = silver_orders(spark, source_dir)
-    kept = apply_retention(silver, "end_date", cutoff, keep=F.col("is_current"))
+    base = out_dir(spark, target, "retention")
+    bronze = apply_retention(order_feed(spark, source_dir), "load_date", cutoff)
+    bronze.write.partitionBy("load_date").parquet(f"{base}/bronze/orders_raw")
+    silver = apply_retention(silver_orders(spark, source_dir), "end_date", cutoff,
+                             keep=F.col("is_current"))
+    silver.write.parquet(f"{base}/silver/orders")
+    kept = spark.read.parquet(f"{base}/silver/orders")
     return kept.select("order_id", "effective_date", "end_date", "is_current", "order_amount")
 
 

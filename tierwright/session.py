@@ -66,3 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def out_dir(spark: SparkSession, given: str | None, name: str) -> str:
+    """``given`` when the caller names an output folder, else a fresh run folder."""
+    return given or new_run_dir(spark, name)

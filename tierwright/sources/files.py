@@ -206,3 +206,17 @@ def apply_retention(df: DataFrame, date_col: str, cutoff, keep: Column | None =
     if keep is not None:
         cond = cond | keep
     return df.filter(cond)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, staging: str) -> str:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    ``df`` (which may read ``path``) is first written to ``staging``, then
+    copied over with dynamic partition overwrite, so other partitions are not
+    touched and the table is never overwritten while it is being read.
+    """
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    staged = df.sparkSession.read.parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col).parquet(path))
+    return path
