@@ -13,7 +13,7 @@ from tierwright.operators.scd import (scd1_upsert, scd2_as_of, scd2_current, scd
                                       scd2_transitions)
 from tierwright.operators.silver_customers import (SNAPSHOT_VALUES, latest_in_snapshot,
                                                    merge_snapshots, snapshot_of)
-from tierwright.session import ensure_utc
+from tierwright.session import ensure_utc, out_dir
 from tierwright.sources.files import publish, read_published
 from tierwright.sources.tables import read_table
 
@@ -24,19 +24,15 @@ def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_master_scd2_sync(spark: SparkSession, source_dir: str,
-                              out_dir: str | None = None) -> DataFrame:
-    """Apply every monthly extract, in date order, to the SCD2 customers table.
-
-    With ``out_dir`` the table is written there and read back, after checking
-    that no customer has more than one current row.
-    """
-    silver = merge_snapshots(_snapshots(spark, source_dir))
-    if out_dir:
-        check = check_single_current(silver, ["customer_id"]).first()
-        if not check["passed"]:
-            raise ValueError(f"customers with several current rows: {check['failed_rows']}")
-        silver.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
+                              table_path: str | None = None) -> DataFrame:
+    """Apply every monthly extract, in date order, to the SCD2 customers table,
+    write it and check that no customer has more than one current row."""
+    path = out_dir(spark, table_path, "silver-customers")
+    merge_snapshots(_snapshots(spark, source_dir)).write.mode("errorifexists").parquet(path)
+    silver = spark.read.parquet(path)
+    check = check_single_current(silver, ["customer_id"]).first()
+    if not check["passed"]:
+        raise ValueError(f"customers with several current rows: {check['failed_rows']}")
     return silver
 
 
@@ -72,14 +68,14 @@ def snapshot_table_changes(spark: SparkSession, source_dir: str, old_date: str =
 
 def changes_to_bronze(spark: SparkSession, source_dir: str, now: str = "2025-06-01 02:00:00",
                       bronze_path: str | None = None) -> DataFrame:
-    """Inserts and updates of the extract diff stamped with the load time;
-    with ``bronze_path`` they are appended to that bronze table."""
+    """Inserts and updates of the extract diff stamped with the load time,
+    appended to a bronze table separate from the extracts the diff reads."""
     changes = snapshot_table_changes(spark, source_dir)
     rows = cdc.changes_to_bronze(changes, now).select(
         "cust_id", "action", *SNAPSHOT_VALUES, "_loaded_at")
-    if bronze_path:
-        rows.write.mode("append").parquet(bronze_path)
-    return rows
+    path = bronze_path or f"{out_dir(spark, None, 'bronze-customer-changes')}/customers_changes"
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).filter(F.col("_loaded_at") == cdc.lit_ts(now))
 
 
 def customer_scd1_upsert(spark: SparkSession, source_dir: str, target_date: str = "2025-05-01",
@@ -99,18 +95,17 @@ def full_sync_customers(spark: SparkSession, source_dir: str,
     """Replace the customer target with the latest full extract.
 
     The newest extract date is found first so its filter reaches the scan.
-    With ``target_root`` the result is published as a new version only after
-    it is completely written.
+    The result is published as a new version only after it is completely
+    written, so readers of the target never see a partial table.
     """
     snaps = _snapshots(spark, source_dir)
     latest = snaps.agg(F.max("snapshot_date")).first()[0]
     rows = snapshot_of(snaps, latest).select(
         F.col("cust_id").alias("customer_id"), F.col("cust_name").alias("name"),
         "email", "address", "country", "segment")
-    if target_root:
-        publish(rows, target_root)
-        return read_published(spark, target_root)
-    return rows
+    root = out_dir(spark, target_root, "silver-customers-full")
+    publish(rows, root)
+    return read_published(spark, root)
 
 
 def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,14 +58,14 @@ def split_valid_orders(spark: SparkSession, source_dir: str,
                        quarantine_dir: str | None = None) -> DataFrame:
     """Tag landed rows valid or rejected, with every failing rule's name.
 
-    With ``quarantine_dir`` the rejects are also written there with their
-    reasons, partitioned by load date.
+    Rejects are written with their reasons to a quarantine table,
+    partitioned by load date.
     """
     rows = dedup_exact(_feed(spark, source_dir))
     tagged = split_valid(rows, order_rules())
-    if quarantine_dir:
-        (tagged.filter(~F.col("valid")).write.mode("append")
-               .partitionBy("load_date").parquet(quarantine_dir))
+    path = quarantine_dir or f"{new_run_dir(spark, 'quarantine')}/orders"
+    (tagged.filter(~F.col("valid")).write.mode("append")
+           .partitionBy("load_date").parquet(path))
     return tagged.select(*LINE_ID, "order_id", "valid", "reasons")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.operators import reconcile as rc
-from tierwright.session import ensure_utc
+from tierwright.session import ensure_utc, out_dir
 from tierwright.sources.tables import read_table
 
 CONTENT = ("order_id", "customer_id", "order_date", "order_amount", "status", "run_date")
@@ -59,8 +59,8 @@ def migrated_except_rows(spark: SparkSession, source_dir: str, limit: int = 100)
 
 def migration_reconciliation(spark: SparkSession, source_dir: str,
                              review_dir: str | None = None) -> DataFrame:
-    """Counts, content and sample checks in one report; with ``review_dir`` the
-    unmatched rows of each check are kept there for review."""
+    """Counts, content and sample checks in one report; the unmatched rows of
+    each check are kept for review."""
     legacy, migrated = _sides(spark, source_dir)
     counts = rc.reconcile_counts(legacy, migrated).select(
         F.lit("row_count").alias("check"), F.col("difference").alias("observed"), "passed")
@@ -72,9 +72,9 @@ def migration_reconciliation(spark: SparkSession, source_dir: str,
     differing = single.filter(F.col("mismatched") != "")
     sampled = differing.agg(F.count(F.lit(1)).alias("observed")).select(
         F.lit("sample_columns").alias("check"), "observed", (F.col("observed") == 0).alias("passed"))
-    if review_dir:
-        unmatched.write.mode("overwrite").parquet(f"{review_dir}/content_hash")
-        differing.write.mode("overwrite").parquet(f"{review_dir}/sample_columns")
+    review = out_dir(spark, review_dir, "reconciliation-review")
+    unmatched.write.mode("overwrite").parquet(f"{review}/content_hash")
+    differing.write.mode("overwrite").parquet(f"{review}/sample_columns")
     return counts.unionByName(hashes).unionByName(sampled)
 
 

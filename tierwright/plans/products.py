@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.operators.scd import scd3_from_feed
-from tierwright.session import ensure_utc
+from tierwright.session import ensure_utc, out_dir
 from tierwright.sources.tables import read_table
 
 
 def product_price_scd3(spark: SparkSession, source_dir: str,
                        out_path: str | None = None) -> DataFrame:
     """Each product's current and previous price and the date of the last
-    real change, from the whole price feed; with ``out_path`` the silver
-    products table is written there and read back."""
+    real change, from the whole price feed, written as the silver products
+    table and read back."""
     ensure_utc(spark)
     feed = read_table(spark, source_dir, "price_updates")
     out = scd3_from_feed(feed, "product_id", "price", "price_date", ["price_date", "_loaded_at"],
                          current_col="current_price", previous_col="previous_price",
                          changed_col="price_changed_date")
-    if out_path:
-        out.write.mode("errorifexists").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+    path = out_path or f"{out_dir(spark, None, 'silver-products')}/products"
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # DuckDB statement of the same result, walking each product's rows in order.

@@ -17,6 +17,7 @@ from tierwright.plans.orders import current_customers, silver_customers, silver_
 from tierwright.session import ensure_utc, new_run_dir
 from tierwright.sources.files import publish, read_published
 from tierwright.sources.tables import read_table
+from tierwright.operators.transform import lit_ts
 
 RUN_DATE = "2025-06-30"
 NOW = "2025-06-30 06:00:00"
@@ -207,8 +208,8 @@ def _accurate():
 def load_quality_metrics(spark: SparkSession, source_dir: str, now: str = NOW,
                          duration: float = 1.5, run_date: str = RUN_DATE,
                          audit_path: str | None = None) -> DataFrame:
-    """Audit metrics rows of the day's bronze load and of silver orders;
-    with ``audit_path`` they are appended to the audit metrics table."""
+    """Audit metrics rows of the day's bronze load and of silver orders,
+    appended to the audit metrics table."""
     feed = _t(spark, source_dir, "order_feed")
     bronze = feed.filter(F.col("load_date") == F.lit(run_date).cast("date"))
     silver = scd2_current(silver_orders(spark, source_dir))
@@ -216,9 +217,9 @@ def load_quality_metrics(spark: SparkSession, source_dir: str, now: str = NOW,
                               _accurate(), now, duration)
             .unionByName(q.quality_metrics(silver, "silver.orders", LOAD_CHECK_COLUMNS,
                                            NULL_LIMITS, _accurate(), now, duration)))
-    if audit_path:
-        rows.write.mode("append").parquet(audit_path)
-    return rows
+    path = audit_path or f"{new_run_dir(spark, 'audit')}/data_quality_metrics"
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).filter(F.col("metric_date") == lit_ts(now))
 
 
 def silver_gate_checks() -> list[q.Check]:
