@@ -4,7 +4,7 @@ regular tables and on the small copy with NULLs, repeated rows and keys."""
 import pytest
 
 from helpers import data_dir, diff, duck, duck_rows, spark_rows
-from tierwright.plans import customers, landing, migration, orders, products
+from tierwright.plans import customers, landing, migration, orders, products, quality
 
 PAIRS = [
     (orders.order_history_backfill, orders.SILVER_ORDERS_SQL),
@@ -49,6 +49,11 @@ PAIRS = [
     (migration.reconcile_sample, migration.RECONCILE_SAMPLE_SQL),
     (migration.migrated_except_rows, migration.MIGRATED_EXCEPT_ROWS_SQL),
     (products.product_price_scd3, products.PRODUCT_PRICE_SCD3_SQL),
+    (quality.quality_dashboard, quality.QUALITY_DASHBOARD_SQL),
+    (quality.latest_audit_runs, quality.LATEST_AUDIT_RUNS_SQL),
+    (quality.load_deadline_check, quality.LOAD_DEADLINE_CHECK_SQL),
+    (quality.row_count_check, quality.ROW_COUNT_CHECK_SQL),
+    (quality.orphan_lines, quality.ORPHAN_LINES_SQL),
 ]
 
 _cons = {}

@@ -13,7 +13,8 @@ from tierwright.functions.columns import ORDER_STATUSES, month_start
 from tierwright.operators import cdc, gold
 from tierwright.operators import quality as q
 from tierwright.operators.scd import scd2_current
-from tierwright.plans.orders import current_customers, silver_customers, silver_orders
+from tierwright.plans.orders import (CURRENT_ORDERS_SQL, current_customers, silver_customers,
+                                     silver_orders)
 from tierwright.session import ensure_utc, new_run_dir
 from tierwright.sources.files import publish, read_published
 from tierwright.sources.tables import read_table
@@ -317,3 +318,45 @@ def latest_audit_runs(spark: SparkSession, source_dir: str, n: int = 10) -> Data
     w = Window.orderBy(F.col("metric_date").desc(), F.col("run_id").desc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "run_id",
                       "table_name", "metric_date", "validation_passed")
+
+
+# DuckDB statements of the same results, used as independent checks.
+_RUNS = "(SELECT DISTINCT ON (run_id) * FROM quality_log)"
+
+QUALITY_DASHBOARD_SQL = f"""
+SELECT table_name, CAST(timezone('UTC', metric_date) AS DATE) AS day, count(*) AS runs,
+       avg(CAST(total_rows AS DOUBLE)) AS avg_rows, avg(null_pct) AS avg_null_pct,
+       100.0 * count(*) FILTER (WHERE validation_passed) / count(*) AS pass_rate,
+       avg(load_duration_minutes) AS avg_load_minutes
+FROM {_RUNS} WHERE metric_date >= TIMESTAMPTZ '2025-05-31 00:00:00+00' GROUP BY ALL
+"""
+
+LATEST_AUDIT_RUNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY metric_date DESC, run_id DESC) AS INT) AS position,
+       run_id, table_name, metric_date, validation_passed
+FROM {_RUNS} ORDER BY position LIMIT 10
+"""
+
+LOAD_DEADLINE_CHECK_SQL = f"""
+WITH r AS (SELECT *, timezone('UTC', scheduled_for) AS s, timezone('UTC', metric_date) AS m
+           FROM {_RUNS}),
+d AS (SELECT *, CASE schedule WHEN 'daily' THEN date_trunc('day', s) + INTERVAL 4 HOUR
+                              WHEN 'hourly' THEN date_trunc('hour', s) + INTERVAL 30 MINUTE
+                              WHEN 'monthly' THEN s + INTERVAL 3 DAY END AS dl FROM r)
+SELECT run_id, table_name, schedule, timezone('UTC', dl) AS deadline,
+       (epoch_us(m) - epoch_us(dl)) / 60000000.0 AS minutes_late, m <= dl AS on_time
+FROM d
+"""
+
+ROW_COUNT_CHECK_SQL = """
+WITH c AS (SELECT load_date, count(*) AS n FROM order_feed GROUP BY load_date)
+SELECT c.load_date, c.n AS row_count, p.n AS baseline,
+       CASE WHEN p.n > 0 THEN c.n / p.n END AS observed, 0.8 AS threshold,
+       (p.n IS NULL OR p.n = 0 OR c.n / p.n >= 0.8) AS passed
+FROM c LEFT JOIN c p ON p.load_date = c.load_date - 1
+"""
+
+ORPHAN_LINES_SQL = f"""
+SELECT DISTINCT * FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM ({CURRENT_ORDERS_SQL}) o WHERE o.order_id = l.order_id)
+"""
