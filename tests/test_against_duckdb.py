@@ -43,6 +43,7 @@ PAIRS = [
     (customers.changes_to_bronze, customers.CHANGES_TO_BRONZE_SQL),
     (customers.customer_scd1_upsert, customers.CUSTOMER_SCD1_UPSERT_SQL),
     (customers.full_sync_customers, customers.FULL_SYNC_CUSTOMERS_SQL),
+    (customers.customer_change_feed, customers.CUSTOMER_CHANGE_FEED_SQL),
     (migration.reconcile_counts, migration.RECONCILE_COUNTS_SQL),
     (migration.reconcile_hashes, migration.RECONCILE_HASHES_SQL),
     (migration.dual_run_report, migration.DUAL_RUN_REPORT_SQL),

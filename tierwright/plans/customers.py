@@ -254,3 +254,30 @@ SELECT cust_id AS customer_id, cust_name AS name, email, address, country, segme
 FROM ({_LATEST_SNAPSHOT_ROWS})
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM customer_snapshots)
 """
+
+CUSTOMER_CHANGE_FEED_SQL = f"""
+WITH s AS ({_LATEST_SNAPSHOT_ROWS}),
+d AS (SELECT snapshot_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS nxt,
+             lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prv
+      FROM (SELECT DISTINCT snapshot_date FROM s)),
+o AS (SELECT s.*, d.nxt AS pair FROM s JOIN d USING (snapshot_date) WHERE d.nxt IS NOT NULL),
+n AS (SELECT s.*, s.snapshot_date AS pair FROM s JOIN d USING (snapshot_date) WHERE d.prv IS NOT NULL),
+j AS (
+  SELECT coalesce(n.pair, o.pair) AS snapshot_date, coalesce(n.cust_id, o.cust_id) AS cust_id,
+         CASE WHEN o.cust_id IS NULL THEN 'INSERT' WHEN n.cust_id IS NULL THEN 'DELETE'
+              WHEN o.cust_name IS DISTINCT FROM n.cust_name OR o.email IS DISTINCT FROM n.email
+                OR o.address IS DISTINCT FROM n.address OR o.country IS DISTINCT FROM n.country
+                OR o.segment IS DISTINCT FROM n.segment THEN 'UPDATE' END AS action,
+         o.cust_name AS o_name, o.email AS o_email, o.address AS o_address,
+         o.country AS o_country, o.segment AS o_segment,
+         n.cust_name AS n_name, n.email AS n_email, n.address AS n_address,
+         n.country AS n_country, n.segment AS n_segment
+  FROM o FULL OUTER JOIN n ON o.cust_id = n.cust_id AND o.pair = n.pair)
+SELECT snapshot_date, cust_id, action, action = 'UPDATE' AS is_update,
+       CASE WHEN action = 'DELETE' THEN o_name ELSE n_name END AS cust_name,
+       CASE WHEN action = 'DELETE' THEN o_email ELSE n_email END AS email,
+       CASE WHEN action = 'DELETE' THEN o_address ELSE n_address END AS address,
+       CASE WHEN action = 'DELETE' THEN o_country ELSE n_country END AS country,
+       CASE WHEN action = 'DELETE' THEN o_segment ELSE n_segment END AS segment
+FROM j WHERE action IS NOT NULL
+"""
