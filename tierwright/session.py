@@ -7,6 +7,7 @@ so that every executor can reach it. Each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,12 +52,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local folder would not survive the loss
-    of an executor, so the caller must configure a shared one.
+    When it is unset, a session on one machine gets a fresh temporary folder; on
+    a cluster this raises, since a machine-local folder would not survive the
+    loss of an executor.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierwright-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job output")
