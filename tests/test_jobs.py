@@ -98,7 +98,8 @@ def test_conform_flags_unconvertible_amounts(spark):
 def test_partition_filter_reaches_the_scan(spark):
     plan = landing.recent_partitions_scan(spark, data_dir(SF))._jdf.queryExecution() \
         .executedPlan().toString()
-    assert "PushedFilters" in plan and "load_date" in plan
+    pushed = plan[plan.index("PushedFilters: ["):].split("]")[0]
+    assert "GreaterThan" in pushed and "load_date" in pushed
 
 
 def test_core_jobs_use_no_python_udfs(spark):

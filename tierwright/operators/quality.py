@@ -163,21 +163,23 @@ def check_single_current(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def missing_parent(child: DataFrame, parent: DataFrame, child_key: str,
                    parent_key: str | None = None) -> DataFrame:
-    """Child rows whose key is NULL or absent from the parent's keys."""
+    """(key, rows) of every child key that is NULL or absent from the parent's keys.
+
+    Child rows are counted per key before the join, so a key with very many
+    rows is one row in it.
+    """
     pk = parent.select(F.col(parent_key or child_key).alias(child_key)).distinct()
-    return child.join(pk, child_key, "left_anti")
+    counts = child.groupBy(child_key).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(pk, child_key, "left_anti")
 
 
 def foreign_key_summary(bad: DataFrame, key: str, examples: int = 10) -> tuple[int, int, list]:
-    """Failing rows, distinct non-NULL failing keys and the smallest few keys.
-
-    The example list is a top-k over distinct keys, so only ``examples``
-    values reach the driver.
-    """
-    row = bad.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()
-    ex = [r[0] for r in (bad.select(key).filter(F.col(key).isNotNull()).distinct()
-                         .orderBy(key).limit(examples).collect())]
-    return int(row["n"]), int(row["k"]), ex
+    """Failing rows, distinct non-NULL failing keys and the smallest few keys of
+    :func:`missing_parent`, in one pass. Only ``examples`` keys reach the driver."""
+    row = bad.agg(F.sum("rows").alias("n"), F.count(key).alias("k")).first()
+    ex = [r[0] for r in bad.select(key).filter(F.col(key).isNotNull()).orderBy(key)
+          .limit(examples).collect()]
+    return int(row["n"] or 0), int(row["k"]), ex
 
 
 # ------------------------------------------------------- time-based checks

@@ -87,6 +87,26 @@ def merge_loads(feed: DataFrame, silver: DataFrame | None = None) -> DataFrame:
     return scd2_closed(silver).select(*SILVER_COLUMNS).unionByName(merged)
 
 
-def build_silver_orders(feed: DataFrame) -> DataFrame:
-    """The whole SCD2 order history from every landed load, in one job."""
-    return merge_loads(feed)
+def stamp_versions(silver: DataFrame, times: DataFrame) -> DataFrame:
+    """Set ``created_at`` and ``updated_at`` from the loads' finish times.
+
+    ``times`` comes from :func:`load_finish_times` over all of bronze. A later file
+    of a day moves that load's finish time for every version it opened or closed.
+    """
+    opened = times.select(F.col("load_date").alias("effective_date"), F.col("_finished_at").alias("_o"))
+    closed = times.select(F.date_sub("load_date", 1).alias("_end"), F.col("_finished_at").alias("_c"))
+    return (silver.drop("created_at", "updated_at")
+            .join(F.broadcast(opened), "effective_date", "left")
+            .join(F.broadcast(closed), F.col("end_date") == F.col("_end"), "left")
+            .withColumns({"created_at": F.col("_o"), "updated_at": F.coalesce("_c", "_o")})
+            .select(*SILVER_COLUMNS))
+
+
+def repair_orders(silver: DataFrame, bronze: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rebuild the whole history of ``orders`` (one column) from ``bronze``.
+
+    An order's history depends on its own rows only, so the versions of all other
+    orders are kept as they are. Late rows may add, change or undo versions.
+    """
+    again = merge_loads(bronze.join(orders, ORDER_KEY, "left_semi")).select(*SILVER_COLUMNS)
+    return silver.join(orders, ORDER_KEY, "left_anti").select(*SILVER_COLUMNS).unionByName(again)

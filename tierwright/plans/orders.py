@@ -17,7 +17,8 @@ from tierwright.operators.scd import scd2_current
 from tierwright.operators.silver_customers import merge_snapshots
 from tierwright.operators.silver_orders import SILVER_COLUMNS, merge_loads
 from tierwright.session import ensure_utc, out_dir
-from tierwright.sources.files import overwrite_partitions, publish, read_published
+from tierwright.sources.files import (persisted, publish, publish_partitions, read_partitions,
+                                      read_published)
 from tierwright.sources.tables import read_table
 
 
@@ -49,7 +50,8 @@ def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def discount_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.customer_rates(read_table(spark, source_dir, "discount_rates"))
+    return persisted(gold.customer_rates(read_table(spark, source_dir, "discount_rates")),
+                     "discount-rates")
 
 
 def order_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def current_orders_preview(spark: SparkSession, source_dir: str, n: int = 1000)
 
 def current_orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders joined to current customers on ``customer_id``."""
-    cust = current_customers(spark, source_dir).select("customer_id", "name")
+    cust = persisted(current_customers(spark, source_dir).select("customer_id", "name"), "customers")
     return (current_orders(spark, source_dir)
             .select("order_id", "customer_id", "order_amount")
             .join(cust, "customer_id", "inner")
@@ -98,7 +100,7 @@ def current_orders_with_customers(spark: SparkSession, source_dir: str) -> DataF
 
 def orders_missing_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders whose customer has no current customer row."""
-    cust = current_customers(spark, source_dir).select("customer_id")
+    cust = persisted(current_customers(spark, source_dir).select("customer_id"), "customers")
     return (current_orders(spark, source_dir)
             .select("order_id", "customer_id", "order_date")
             .join(cust, "customer_id", "left_anti")
@@ -112,9 +114,10 @@ def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFram
     condition; versions of a customer never overlap, so at most one matches.
     """
     orders = current_orders(spark, source_dir).select("order_id", "customer_id", "order_date")
-    versions = silver_customers(spark, source_dir).select(
+    versions = persisted(silver_customers(spark, source_dir).select(
         F.col("customer_id").alias("_cid"), "address",
-        F.col("effective_date").alias("customer_effective_date"), F.col("end_date").alias("_end"))
+        F.col("effective_date").alias("customer_effective_date"), F.col("end_date").alias("_end")),
+        "customer-versions")
     cond = ((F.col("customer_id") == F.col("_cid"))
             & (F.col("customer_effective_date") <= F.col("order_date"))
             & (F.col("_end").isNull() | (F.col("order_date") <= F.col("_end"))))
@@ -123,12 +126,17 @@ def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def enrich_orders_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current orders with country, segment and discount rate by left lookups."""
+    """Current orders with country, segment and discount rate by a left lookup.
+
+    Customers and rates are brought together first, one row per customer, so the
+    orders are joined once and a customer with very many of them can be split.
+    """
     cust = current_customers(spark, source_dir).select("customer_id", "country", "segment")
+    rates = gold.customer_rates(read_table(spark, source_dir, "discount_rates"))
+    known = persisted(cust.join(rates, "customer_id", "full"), "customer-lookup")
     out = gold.lookup(current_orders(spark, source_dir)
                       .select("order_id", "customer_id", "order_amount"),
-                      cust, "customer_id", {"country": "UNKNOWN", "segment": "UNKNOWN"})
-    out = gold.lookup(out, discount_rates(spark, source_dir), "customer_id")
+                      known, "customer_id", {"country": "UNKNOWN", "segment": "UNKNOWN"})
     return out.select("order_id", "customer_id", "order_amount", "country", "segment",
                       F.coalesce(F.col("discount_pct"), F.lit(0)).cast("decimal(5,4)")
                       .alias("discount_pct"))
@@ -152,21 +160,27 @@ def fact_orders_refresh(spark: SparkSession, source_dir: str,
     rates = discount_rates(spark, source_dir)
     before = silver_orders(spark, source_dir,
                            through=dt.date.fromisoformat(first_refresh_load) - dt.timedelta(days=1))
-    base = out_dir(spark, None, "gold-fact-refresh")
-    table = f"{base}/fact_orders"
-    gold.fact_orders(scd2_current(before), rates).write.partitionBy("month_year").parquet(table)
-    stored = spark.read.parquet(table)
+    root = f"{out_dir(spark, None, 'gold-fact-refresh')}/fact_orders"
+    publish_partitions(gold.fact_orders(scd2_current(before), rates), root, "month_year")
     changed = current_orders(spark, source_dir).filter(F.col("effective_date") >= since)
-    fresh = gold.fact_orders(changed, rates)
-    # only the months holding an upserted order, before or after, are rewritten
+    return refresh_fact_table(root, changed, rates)
+
+
+def refresh_fact_table(root: str, changed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Upsert the facts of ``changed`` current orders into the table at ``root``.
+
+    Only the months that hold such an order, before or after, are rewritten; a
+    month that its last order has left becomes empty.
+    """
+    fresh = persisted(gold.fact_orders(changed, rates), "fresh-facts")
+    stored = read_partitions(changed.sparkSession, root, "month_year", fresh.schema)
     ids = fresh.select("order_id")
-    months = (fresh.select("month_year")
-              .unionByName(stored.join(ids, "order_id", "left_semi").select("month_year"))
-              .distinct())
-    kept = stored.join(months, "month_year", "left_semi").join(ids, "order_id", "left_anti")
-    overwrite_partitions(kept.unionByName(fresh.select(*stored.columns)), table, "month_year",
-                         f"{base}/staging")
-    return spark.read.parquet(table).select(*gold.FACT_COLUMNS)
+    months = persisted(fresh.select("month_year")
+                       .unionByName(stored.join(ids, "order_id", "left_semi").select("month_year"))
+                       .distinct(), "touched-months")
+    kept = stored.join(F.broadcast(months), "month_year", "left_semi").join(ids, "order_id", "left_anti")
+    publish_partitions(kept.unionByName(fresh), root, "month_year", months)
+    return read_partitions(changed.sparkSession, root, "month_year", fresh.schema)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
@@ -201,17 +215,24 @@ def monthly_sales_refresh(spark: SparkSession, source_dir: str,
 
     final_current = scd2_current(final)
     touched = groups(before_current).unionByName(groups(final_current)).distinct()
-    base = out_dir(spark, None, "gold-monthly-refresh")
-    table = f"{base}/agg_monthly_sales"
-    stored.write.partitionBy("month_year").parquet(table)
-    stored = spark.read.parquet(table)
-    # only the months of touched groups are rewritten; inside them, untouched
-    # groups keep their stored rows
+    root = f"{out_dir(spark, None, 'gold-monthly-refresh')}/agg_monthly_sales"
+    publish_partitions(stored, root, "month_year")
+    return refresh_monthly_table(root, final_current, touched)
+
+
+def refresh_monthly_table(root: str, current: DataFrame, touched: DataFrame) -> DataFrame:
+    """Recompute the ``touched`` (month_year, customer_id) groups of the table at ``root``.
+
+    Only their months are rewritten; groups and months left without orders disappear.
+    """
+    spark, schema = current.sparkSession, gold.monthly_sales(current).schema
+    touched = persisted(touched.distinct(), "touched-groups")
     months = touched.select("month_year").distinct()
-    refreshed = gold.refresh_monthly_sales(stored.join(months, "month_year", "left_semi"),
-                                           final_current, touched)
-    overwrite_partitions(refreshed.select(*stored.columns), table, "month_year", f"{base}/staging")
-    return spark.read.parquet(table).select(*gold.MONTHLY_COLUMNS)
+    stored = read_partitions(spark, root, "month_year", schema)
+    refreshed = gold.refresh_monthly_sales(stored.join(F.broadcast(months), "month_year", "left_semi"),
+                                           current, touched)
+    publish_partitions(refreshed, root, "month_year", months)
+    return read_partitions(spark, root, "month_year", schema)
 
 
 def dim_customers_build(spark: SparkSession, source_dir: str,
@@ -240,6 +261,18 @@ def monthly_status_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.status_pivot(current_orders(spark, source_dir))
 
 
+#: Years that each layer keeps, counted back from the day of the run.
+RETENTION_YEARS = {"bronze": 2, "silver": 5, "gold": 10}
+
+
+def retention_cutoff(layer: str, run_date: dt.date) -> dt.date:
+    """First day that a layer keeps on ``run_date`` (28 February stands in for the 29th)."""
+    year = run_date.year - RETENTION_YEARS[layer]
+    leap = year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)
+    return run_date.replace(year=year, day=28 if (run_date.month, run_date.day) == (2, 29) and not leap
+                            else run_date.day)
+
+
 def retention_purge(spark: SparkSession, source_dir: str, cutoff: str = "2025-04-01",
                     target: str | None = None) -> DataFrame:
     """Apply retention to bronze and silver and return the silver versions kept.
@@ -247,7 +280,8 @@ def retention_purge(spark: SparkSession, source_dir: str, cutoff: str = "2025-04
     Bronze keeps the load-date partitions on or after the cutoff (the filter
     on the partition column prunes the older ones at the scan); silver keeps
     current versions always and closed ones ending on or after the cutoff.
-    Both are rewritten to new locations, never over the tables being read.
+    Both are written to new locations, never over the tables being read.
+    :func:`retention_cutoff` gives each layer's usual cutoff.
     """
     from tierwright.sources.files import apply_retention
     base = out_dir(spark, target, "retention")

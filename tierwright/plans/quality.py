@@ -16,7 +16,7 @@ from tierwright.operators.scd import scd2_current
 from tierwright.plans.orders import (CURRENT_ORDERS_SQL, current_customers, silver_customers,
                                      silver_orders)
 from tierwright.session import ensure_utc, new_run_dir
-from tierwright.sources.files import publish, read_published
+from tierwright.sources.files import persisted, publish, read_published
 from tierwright.sources.tables import read_table
 from tierwright.operators.transform import lit_ts
 
@@ -259,7 +259,8 @@ def layer_gate(spark: SparkSession, source_dir: str, target_root: str | None = N
     """
     root = target_root or f"{new_run_dir(spark, 'silver-gate')}/silver_orders"
     publish(silver_orders(spark, source_dir, through=previous_through), root)
-    res = gate(silver_orders(spark, source_dir), root)
+    # built once, so the rows that are published are the rows that were checked
+    res = gate(persisted(silver_orders(spark, source_dir), "silver-candidate"), root)
     read_published(spark, root)
     return spark.createDataFrame([(r.check, r.failed_rows, r.passed) for r in res],
                                  "check string, failed_rows bigint, passed boolean")
@@ -273,9 +274,9 @@ def quality_test_suite(spark: SparkSession, source_dir: str, run_date: str = RUN
 
     All checks run first; then every result is reported together.
     """
-    silver = silver_orders(spark, source_dir)
+    silver = persisted(silver_orders(spark, source_dir), "tested-orders")
     current = scd2_current(silver)
-    customers = current_customers(spark, source_dir)
+    customers = persisted(current_customers(spark, source_dir), "tested-customers")
     lines = _t(spark, source_dir, "order_lines")
     missing_cols = sum(1 for c in REQUIRED_SILVER_COLUMNS if c not in silver.columns)
     cur = F.col("is_current")
@@ -292,8 +293,10 @@ def quality_test_suite(spark: SparkSession, source_dir: str, run_date: str = RUN
                 .otherwise(0)),
     ])
     single = q.check_single_current(silver, ["order_id"]).first()["failed_rows"]
-    no_customer = q.missing_parent(current.select("customer_id"), customers, "customer_id").count()
-    no_order = q.missing_parent(lines.select("order_id"), current, "order_id").count()
+    no_customer, _, _ = q.foreign_key_summary(
+        q.missing_parent(current.select("customer_id"), customers, "customer_id"), "customer_id", 0)
+    no_order, _, _ = q.foreign_key_summary(
+        q.missing_parent(lines.select("order_id"), current, "order_id"), "order_id", 0)
     rows = [("columns_present", missing_cols), ("single_current", int(single)),
             ("customer_exists", no_customer), ("lines_have_order", no_order)]
     rows += [(r.check, r.failed_rows) for r in on_silver]

@@ -16,22 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tierwright.session import new_run_dir
+
 LINEAGE_COLUMNS = ("raw_json", "_loaded_at", "_source_system", "_source_file",
                    "_row_number", "load_date")
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None = None,
-             options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV or JSON; types are inferred only when no schema is given,
-    which is for exploration: at scale always pass the declared schema."""
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif fmt == "csv":
-        reader = reader.option("inferSchema", "true").option("header", "true")
-    return reader.load(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table is at ``path``."""
     try:
@@ -108,33 +98,6 @@ def stamp_lineage(df: DataFrame, source_system: Column | str, loaded_at: Column,
     return out
 
 
-def append_new(df: DataFrame, path: str, key_cols: Sequence[str],
-               partition_by: Sequence[str] = ("load_date",)) -> str:
-    """Append the rows whose ``key_cols`` values the table does not hold yet.
-
-    Appending a batch again therefore leaves the table unchanged. Only the
-    key columns of the stored table are read for the check.
-    """
-    spark = df.sparkSession
-    if exists(spark, path):
-        loaded = spark.read.parquet(path).select(*key_cols).distinct()
-        df = df.join(loaded, list(key_cols), "left_anti")
-    # range partitioning samples the data, so a large day spreads over many
-    # writer tasks while each file still holds one day and a narrow key range
-    writer = df.repartitionByRange(*partition_by, *key_cols) if partition_by else df
-    writer.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return path
-
-
-def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write a table to a new location (never over a table being read)."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
-
-
 def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]) -> str:
     """Partition by date and sort rows by key inside each file.
 
@@ -152,24 +115,77 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: Seq
 def publish(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version of the table at ``root`` and publish it.
 
-    The data is written completely to ``root/versions/<id>`` first; only then
-    is the one-row pointer ``root/_current`` replaced. A failed write leaves
-    the previous version published and readable.
+    The data is written completely to ``root/versions/<id>`` first. Then one
+    row with the next number is added to the list of versions at
+    ``root/_current``; nothing is replaced or removed, so at every moment the
+    last published version is readable, also when a write fails or stops.
     """
+    spark = df.sparkSession
     version = f"{root}/versions/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    spark = df.sparkSession
-    pointer = spark.createDataFrame([(version,)], "path string")
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{root}/_current")
+    pointer = f"{root}/_current"
+    last = spark.read.parquet(pointer).agg(F.max("number")).first()[0] if exists(spark, pointer) else 0
+    spark.createDataFrame([(last + 1, version)], "number bigint, path string") \
+        .coalesce(1).write.mode("append").parquet(pointer)
     return version
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """Read the published version of a table written by :func:`publish`."""
-    path = spark.read.parquet(f"{root}/_current").first()["path"]
+    """Read the newest published version of a table written by :func:`publish`."""
+    path = spark.read.parquet(f"{root}/_current").orderBy(F.desc("number")).first()["path"]
     return spark.read.parquet(path)
 
 
+def publish_partitions(df: DataFrame, root: str, partition_col: str,
+                       replaced: DataFrame | None = None) -> None:
+    """Publish ``df`` as the new content of some partitions of the table at ``root``.
+
+    ``replaced`` lists the partitions (one date column) whose content ``df``
+    is; one without rows in ``df`` becomes empty. Without it these are the
+    partitions of ``df``. All others stay as they are and are not rewritten.
+    The number of partitions must be small, such as one a month.
+    """
+    spark = df.sparkSession
+    version, listing = f"{root}/versions/{uuid.uuid4().hex}", f"{root}/_partitions"
+    names = None if replaced is None else {r[0] for r in replaced.distinct().collect()}
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(version)
+    filled = {r[0] for r in spark.read.schema(df.schema).parquet(version)
+              .select(partition_col).distinct().collect()}
+    last = spark.read.parquet(listing).agg(F.max("number")).first()[0] if exists(spark, listing) else 0
+    rows = [((last or 0) + 1, name, version if name in filled else None)
+            for name in (filled if names is None else names | filled)]
+    spark.createDataFrame(rows, "number bigint, name date, path string") \
+        .coalesce(1).write.mode("append").parquet(listing)
+
+
+def read_partitions(spark: SparkSession, root: str, partition_col: str,
+                    schema: T.StructType) -> DataFrame:
+    """Read the newest content of every partition written by :func:`publish_partitions`."""
+    newest = (spark.read.parquet(f"{root}/_partitions").groupBy("name")
+              .agg(F.max(F.struct("number", "path")).alias("last"))
+              .where("last.path is not null").groupBy("last.path")
+              .agg(F.collect_list("name").alias("names"), F.count_if(F.col("name").isNull()).alias("none")))
+    out = spark.createDataFrame([], schema)
+    for r in newest.collect():
+        wanted = F.col(partition_col).isin(r["names"])
+        if r["none"]:
+            wanted = wanted | F.col(partition_col).isNull()
+        out = out.unionByName(spark.read.schema(schema).parquet(r["path"]).where(wanted))
+    return out
+
+
+def persisted(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of this run and read it back.
+
+    A table that several steps use is then built once, and a join with it can
+    split a skewed key, which adaptive execution does only when both sides
+    come straight from a shuffle.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_csv(df: DataFrame, target: str) -> str:
     """Write a result as CSV files with a header, replacing an earlier export.
 
@@ -206,17 +222,3 @@ def apply_retention(df: DataFrame, date_col: str, cutoff, keep: Column | None =
     if keep is not None:
         cond = cond | keep
     return df.filter(cond)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str, staging: str) -> str:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for.
-
-    ``df`` (which may read ``path``) is first written to ``staging``, then
-    copied over with dynamic partition overwrite, so other partitions are not
-    touched and the table is never overwritten while it is being read.
-    """
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(path))
-    return path
