@@ -117,7 +117,3 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def map_rename(mapping: Mapping[str, str]) -> list[Column]:
-    return [F.col(src).alias(dst) for src, dst in mapping.items()]

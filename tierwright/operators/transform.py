@@ -6,14 +6,13 @@ column selections into the Parquet scan and everything runs in generated code.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwright.functions.columns import col_of, in_key_sample, local_to_utc, reasons
+from tierwright.functions.columns import col_of, reasons
 
 
 def extract(df: DataFrame, where: Column | str | None = None,
@@ -51,14 +50,13 @@ def scan_since(df: DataFrame, partition_col: str, since, where: Column | None =
     return out.filter(where) if where is not None else out
 
 
-def to_utc(df: DataFrame, local_col: str, tz_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the wall-clock ``local_col`` in zone ``tz_col`` as a UTC instant."""
-    return df.withColumn(out_col, local_to_utc(local_col, tz_col))
-
-
-def sample_by_key(df: DataFrame, key: str, buckets: int = 10) -> DataFrame:
-    """Repeatable 1-in-``buckets`` sample chosen by a hash of the key."""
-    return df.filter(in_key_sample(key, buckets))
+def recent_if_newer(df: DataFrame, loaded_col: str, target_mark: Column, now, span: str = "1 hour") -> DataFrame:
+    """Rows loaded within ``span`` before ``now``, but none unless the newest row of
+    ``df`` is newer than ``target_mark``, the time up to which the target was updated."""
+    newest = df.agg(F.max(loaded_col).alias("_newest")).filter(F.col("_newest") > target_mark)
+    recent = df.filter(F.col(loaded_col) >= F.lit(now).cast("timestamp") - F.expr(f"interval {span}"))
+    # one row or none
+    return recent.join(F.broadcast(newest), F.col(loaded_col) <= F.col("_newest")).drop("_newest")
 
 
 # How each typed field is read from its JSON text, and the silver type.
@@ -118,10 +116,6 @@ def order_rules(load_date_col: str = "load_date") -> list[tuple[str, Column]]:
     ]
 
 
-def as_date(d) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
-
-
 def lit_ts(ts: str) -> Column:
     """A UTC timestamp literal, independent of the session zone."""
     text = ts if ts.endswith("Z") or "+" in ts[10:] else ts + "Z"

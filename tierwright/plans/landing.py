@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from tierwright.functions.columns import DEFAULT_WATERMARK, in_key_sample, local_to_utc
 from tierwright.operators import cdc
 from tierwright.operators.dedup import dedup_exact, latest_per_key
+from tierwright.operators.silver_orders import merge_loads
 from tierwright.operators.transform import (conform_json, extract_window, lit_ts, order_rules,
-                                            scan_since, split_valid)
+                                            recent_if_newer, scan_since, split_valid)
 from tierwright.session import ensure_utc, new_run_dir
 from tierwright.sources.files import write_clustered
 from tierwright.sources.tables import read_table
@@ -140,7 +141,26 @@ def incremental_with_grace(spark: SparkSession, source_dir: str, run_date: str =
     return dedup_exact(rows.select(*EXTRACT_COLUMNS))
 
 
-def orders_incremental_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
+def recent_bronze_if_newer(spark: SparkSession, source_dir: str, now: str = "2025-06-30 03:12:11",
+                           silver_through: tuple[str, ...] = ("2025-06-29", "2025-06-30")) -> DataFrame:
+    """Bronze rows of the last hour for the silver merge, if bronze is newer than silver.
+
+    One run for each state of silver: after the loads up to each given date.
+    """
+    feed = _feed(spark, source_dir)
+    bronze = dedup_exact(feed.filter(F.col("_loaded_at") <= lit_ts(now)))
+    out = None
+    for day in silver_through:
+        silver = merge_loads(feed.filter(F.col("load_date") <= F.lit(day).cast("date")))
+        mark = silver.agg(F.max("updated_at")).first()[0]
+        rows = recent_if_newer(bronze, "_loaded_at", lit_ts(DEFAULT_WATERMARK) if mark is None else F.lit(mark), now)
+        rows = rows.select(F.lit(day).cast("date").alias("silver_through"), "_source_file", "_row_number",
+                           "order_id", "customer_id", "order_date", "order_amount", "status", "_loaded_at")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def orders_incremental_scd1(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Watermark-driven incremental SCD1 load, one run per load date, ascending.
 
     A run takes its load's rows changed strictly after the target's
@@ -148,9 +168,10 @@ def orders_incremental_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     run is the greatest change time among all earlier loads (or the default),
     since every run's newest row is above the previous watermark or leaves it
     unchanged; so every run is evaluated at once from one row per load date
-    instead of a loop of jobs.
+    instead of a loop of jobs. The current orders table is written to ``target``.
     """
-    feed = _feed(spark, source_dir)
+    # no watermark is ever below the default, so older rows are not read at all
+    feed = _feed(spark, source_dir).filter(F.col("updated_at") > lit_ts(DEFAULT_WATERMARK))
     per_load = feed.groupBy("load_date").agg(F.max("updated_at").alias("_max"))
     # one row per load date: a single-partition window over days is small
     earlier = F.max("_max").over(
@@ -161,7 +182,9 @@ def orders_incremental_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     cols = ["order_id", "customer_id", "order_date", "order_amount", "status", "updated_at"]
     latest = latest_per_key(accepted, ["order_id"],
                             ["updated_at", "_loaded_at", "_source_file", "_row_number"])
-    return latest.select(*cols)
+    path = target or f"{new_run_dir(spark, 'orders-current')}/orders"
+    latest.select(*cols).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bronze_as_of(spark: SparkSession, source_dir: str, ts: str = "2025-04-01 00:00:00",

@@ -23,10 +23,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one stored table of ``base_dir`` by name."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a layer table by path, or by catalog name when ``fmt`` is 'table'."""
-    if fmt == "table":
-        return spark.read.table(path)
-    return spark.read.format(fmt).load(path)
