@@ -4,7 +4,8 @@ regular tables and on the small copy with NULLs, repeated rows and keys."""
 import pytest
 
 from helpers import data_dir, diff, duck, duck_rows, spark_rows
-from tierwright.plans import customers, landing, migration, orders, products, quality
+from tierwright.plans import (customers, gates, landing, migration, order_items, orders, products,
+                              quality)
 
 PAIRS = [
     (orders.order_history_backfill, orders.SILVER_ORDERS_SQL),
@@ -55,6 +56,8 @@ PAIRS = [
     (quality.load_deadline_check, quality.LOAD_DEADLINE_CHECK_SQL),
     (quality.row_count_check, quality.ROW_COUNT_CHECK_SQL),
     (quality.orphan_lines, quality.ORPHAN_LINES_SQL),
+    (order_items.order_items_load, order_items.ORDER_ITEMS_SQL),
+    (gates.bronze_load_gate, gates.BRONZE_LOAD_GATE_SQL),
 ]
 
 _cons = {}

@@ -163,3 +163,27 @@ def scd3_from_feed(feed: DataFrame, key: str, value: str, date_col: str,
                          F.col("_last").getField(value).alias(current_col),
                          F.col("_last_diff").getField(value).alias(previous_col),
                          F.col("_run_start").getField("_d").alias(changed_col)))
+
+
+def scd3_update(stored: DataFrame, batch: DataFrame, key: str, value: str, date_col: str,
+                order_cols: Sequence[str],
+                current_col: str = "current_value", previous_col: str = "previous_value",
+                changed_col: str = "changed_date") -> DataFrame:
+    """Apply a new batch to a stored SCD3 table, without the feed it was built from.
+
+    The stored current value stands before the batch's rows, which are walked as
+    in :func:`scd3_from_feed`. Rows dated before the stored change date are late
+    and change nothing; a key without a real change keeps its stored row. The
+    same batch applied again changes nothing.
+    """
+    known = stored.select(key, F.col(changed_col).alias("_since"))
+    fresh = (batch.join(known, key, "left")
+             .filter(F.col("_since").isNull() | (F.col(date_col) >= F.col("_since")))
+             .select(key, value, date_col, *[c for c in order_cols if c != date_col])
+             .withColumn("_in_batch", F.lit(1)))
+    seed = stored.select(key, F.col(current_col).alias(value), F.col(changed_col).alias(date_col),
+                         F.lit(0).alias("_in_batch"))
+    walked = scd3_from_feed(seed.unionByName(fresh, allowMissingColumns=True), key, value, date_col,
+                            ["_in_batch", *order_cols], current_col, "_moved", changed_col)
+    return (walked.join(stored.select(key, F.col(previous_col).alias("_before")), key, "left")
+            .select(key, current_col, F.coalesce("_moved", "_before").alias(previous_col), changed_col))

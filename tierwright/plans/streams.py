@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwright.session import ensure_utc, new_run_dir
 
 from tierwright.streaming import changes as sc
+from tierwright.streaming import history
 
 
 def _records(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -53,4 +54,9 @@ def change_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str | Non
     return sc.deduplicated(spark, f"{base}/dedup")
 
 
-
+def order_scd2_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """SCD2 history of orders maintained from the change stream."""
+    base = out_dir or new_run_dir(spark, "order-history")
+    for _ in range(2):
+        history.run_history_stream(_records(spark, source_dir), f"{base}/tables", f"{base}/checkpoint")
+    return history.order_history(spark, f"{base}/tables")

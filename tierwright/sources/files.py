@@ -100,21 +100,30 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, cluster_by: Seq
     return path
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and publish it.
+def stage(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a version of the table at ``root`` that its readers do not see yet."""
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def release(spark: SparkSession, root: str, version: str) -> None:
+    """Make a version written by :func:`stage` the one that readers of ``root`` see.
 
-    The data is written completely to ``root/versions/<id>`` first. Then one
-    row with the next number is added to the list of versions at
+    One row with the next number is added to the list of versions at
     ``root/_current``; nothing is replaced or removed, so at every moment the
-    last published version is readable, also when a write fails or stops.
+    last published version is readable.
     """
-    spark = df.sparkSession
-    version = f"{root}/versions/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
     pointer = f"{root}/_current"
     last = spark.read.parquet(pointer).agg(F.max("number")).first()[0] if exists(spark, pointer) else 0
     spark.createDataFrame([(last + 1, version)], "number bigint, path string") \
         .coalesce(1).write.mode("append").parquet(pointer)
+
+
+def publish(df: DataFrame, root: str) -> str:
+    """Write ``df`` completely as a new version of the table at ``root``, then let readers see it."""
+    version = stage(df, root)
+    release(df.sparkSession, root, version)
     return version
 
 

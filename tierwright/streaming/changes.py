@@ -36,8 +36,7 @@ def read_change_stream(spark: SparkSession, path: str, file_glob: str | None = N
                        fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to change records landed as files (a message topic's sink).
 
-    With a Kafka source the same parsing applies to its ``value`` column;
-    here records arrive as files with the topic, partition and offset.
+    :func:`subscribe_changes` reads them from the topic itself.
     """
     reader = spark.readStream.format(fmt).schema(CHANGE_RECORD_SCHEMA)
     if file_glob:
@@ -47,6 +46,24 @@ def read_change_stream(spark: SparkSession, path: str, file_glob: str | None = N
     return reader.load(path)
 
 
+def topic_records(messages: DataFrame) -> DataFrame:
+    """Messages of a Kafka source in the columns that the change jobs read."""
+    names = {"topic": "topic", "partition": "partition_id", "offset": "record_offset", "key": "record_key",
+             "value": "record_value", "timestamp": "broker_time"}
+    return messages.select(*[F.col(given).alias(name) for given, name in names.items()])
+
+
+def subscribe_changes(spark: SparkSession, servers: str, topic: str,
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to a topic of change records, from its earliest message on.
+
+    Needs Spark's Kafka connector on the class path. Offsets are kept by the
+    checkpoint of the job that the records are handed to.
+    """
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return topic_records(spark.readStream.format("kafka").options(**settings, **(options or {})).load())
+
+
 def append_unseen(batch: DataFrame, path: str, key_cols: tuple[str, ...],
                   partition_by: tuple[str, ...] = ()) -> None:
     """Append rows whose key is not stored yet; a replayed batch adds nothing.
