@@ -114,16 +114,34 @@ def test_suffix_tree_scores(spark, corpus, rng):
 
 
 def test_states_of_the_suffix_tree_sum_to_one(corpus):
-    docs = corpus(*["the cat sat on the mat"] * 30, *["the dog ran"] * 30)
-    tree, counts = language_model.fit_tree(docs)
-    root = {r.h % 2 ** 64: (r.n + 1) / (tree.tokens + tree.distinct + 1) for r in counts.collect()}
-    unseen = 1 / (tree.tokens + tree.distinct + 1)
-    the = next(iter(language_model.blocks(language_model.pa.array(["the"]))))[2].hashes()
-    state, rest = language_model._find(*tree.states[0], the)
-    assert state[0]
-    total = unseen * 10 ** rest[0]
-    for h, p in root.items():
-        run = language_model._run_hashes(np.array([the[0], h], np.uint64), np.array([0, 2]), 2)[1:]
-        said, more = language_model._find(*tree.runs[0], run)
-        total += p * 10 ** (more[0] if said[0] else rest[0])
-    assert math.isclose(total, 1, rel_tol=1e-6)
+    docs = corpus(*["the cat sat on the mat"] * 30, *["the dog ran on the mat"] * 30, *["a dog sat on a cat"] * 30)
+    tree = language_model.fit_tree(docs)
+    values = {(r.part, r.h % 2 ** 64): r.v for r in tree.values.collect()}
+    size = tree.tokens + tree.distinct + 1
+
+    def add(part, tokens):
+        """What the runs that end at the last token add in this part."""
+        tokens = np.array(tokens, np.uint64)
+        runs = [language_model._run_hashes(tokens, np.array([0, len(tokens)]), k + 1)[-1] for k in range(len(tokens))]
+        return sum(values.get((part, int(h)), 0) for h in runs)
+
+    for text in ("the", "dog sat", "on the", "sat on the", "cat sat on the"):
+        words = next(iter(language_model.blocks(language_model.pa.array([text]))))[2].hashes()
+        rest = add(language_model.CONTEXT, words)
+        total = 10 ** rest / size  # an unseen word
+        for part, h in values:
+            if part == language_model.WORD:
+                total += 10 ** (values[part, h] + rest + add(language_model.RUN, [*words, h])) / size
+        assert rest and math.isclose(total, 1, rel_tol=1e-6)
+
+
+def test_suffix_tree_holds_every_repeated_run_of_a_large_corpus(spark, rng):
+    texts = [prose(rng, 1000) for _ in range(600)] + ["left over right under both"] * 6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tree = language_model.fit_tree(docs)
+    runs = {r.h for r in tree.values.where(F.col("part") == language_model.RUN).collect()}
+    words = next(iter(language_model.blocks(language_model.pa.array([texts[-1]]))))[2].hashes()
+    assert tree.tokens > 600_000
+    assert set(language_model._run_hashes(words, np.array([0, 5]), 2)[1:].view(np.int64).tolist()) <= runs
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.lit(True)).where("doc_id >= 599").collect()}
+    assert got[605].score > got[605].base_score + 10

@@ -1,25 +1,29 @@
 """A probabilistic suffix tree over words, counted and applied on the whole corpus.
 
 The tree's states are contexts: the empty one, single words, pairs of words and so on. A
-context is kept if it is frequent and if the words that follow it diverge from those that
-follow its own suffix, tested by a likelihood ratio. A word is predicted from the longest
-suffix of its history that is a state.
+context is kept if the words that follow it diverge from those that follow its own suffix,
+tested by a likelihood ratio. A word is predicted from the longest suffix of its history that
+is a state.
 
-Counts are exact and cover every training text. Words are counted by their 64-bit hashes.
-Longer runs are only counted where both their parts are frequent, so each level needs one
-pass and one aggregation. ``LEAST_SHARE`` bounds the tree: a corpus has at most 1 / share
-frequent runs of each length, however large it is, so the tree fits in every task. Rare
-words, of which there is no bound, are joined to their counts by Spark.
+Counts are exact and cover every training text. A run of words is in the tree when it occurs
+``LEAST_COUNT`` times, whatever the size of the corpus, so the tree grows with the corpus.
+Words and runs are known by 64-bit hashes and stay in Spark tables.
 
 The root gives word w the probability (c + 1) / (N + V + 1). A state gives its frequent
-followers their discounted share of its count, and leaves the rest to the root's words in
-proportion, so the probabilities of every state sum to 1.
+followers their discounted share of its count, and leaves the rest to the words of its suffix
+in proportion, so the probabilities of every state sum to 1. In logarithms each context adds
+one term to all that follows it and each frequent run adds another, so a text's score is a sum
+over its own words and runs, found by one join.
+
+Two things of bounded size go to every task. Both save work and change no result: the values of
+the most common runs, and a bitmap that rules out most runs that are not in the tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,43 +33,59 @@ from pyspark.sql import functions as F
 from .store import stored
 from .words import NOT_SPACE, Words, blocks, mix
 
-#: Share of all tokens that a word or run needs to be in the tree.
-LEAST_SHARE = 2e-5
+#: Occurrences that a run needs to be in the tree, in a corpus of any size.
 LEAST_COUNT = 5
 #: Longest context in words.
-DEPTH = 2
+DEPTH = 4
 #: Likelihood ratio for each follower from which a context diverges from its suffix.
 DIVERGENCE = 8.0
 DISCOUNT = 0.75
+#: Share of all tokens from which a run's values are looked up in the task and not joined.
+COMMON_SHARE = 2e-6
+#: Binary logarithm of the most 64-bit words that a bitmap has (64 MB).
+MOST_BITMAP = 23
 #: Stands for the end of a text, which is a token too.
 END = np.uint64(0x656E64206F662074)
 _TURN = np.uint64(0x9E3779B97F4A7C15)
+_LN10 = float(np.log(10))
+#: Parts that a hash can play in the tree.
+WORD, RUN, CONTEXT = 0, 1, 2
 
 
 @dataclass
 class Tree:
-    """Sorted hashes of frequent words and runs with their log10 corrections to the root.
+    """Sizes of the training texts, and what each word, run and context adds to a score.
 
-    ``runs[k]`` holds runs of k + 2 words (a context and its follower) and what log10 the
-    state adds to the root's probability of the follower; ``states[k]`` holds contexts of
-    k + 1 words and what the state adds to every other word.
+    ``values`` has h, n (occurrences), part and v, one row for each part that a hash plays: v is
+    log10 (n + 1) of a ``WORD``, what a ``CONTEXT`` adds to the log10 probability of any word
+    after it, and what a ``RUN`` adds to that of its last word.
     """
 
-    tokens: int = 0
-    distinct: int = 0
-    words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    runs: list = field(default_factory=list)
-    states: list = field(default_factory=list)
+    tokens: int
+    distinct: int
+    values: DataFrame
+
+
+@dataclass
+class Bitmap:
+    """One bit for each hash of a set; others share a bit with one of them only by chance."""
+
+    bits: np.ndarray
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - (len(self.bits).bit_length() - 1))
+        return (self.bits[place] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are among the sorted ``keys``, and their values (else 0)."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[at] == wanted
-    return known, np.where(known, values[at], 0)
+def _bitmap(rows: DataFrame) -> Bitmap:
+    """Bitmap of the column h, with 32 bits or more for each row until it has its full size."""
+    size = min(max((rows.count() // 2).bit_length(), 6), MOST_BITMAP)
+    # bounded: at most 2 ** MOST_BITMAP rows
+    found = stored(rows.groupBy(F.shiftrightunsigned("h", 64 - size).alias("place"))
+                   .agg(F.expr("bit_or(shiftleft(1L, cast(h & 63 as int)))").alias("bits")), "bitmap").toArrow()
+    bits = np.zeros(1 << size, np.uint64)
+    bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return Bitmap(bits)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +118,7 @@ def _count(keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
     keys, at, n = np.unique(keys, return_index=True, return_counts=True)
     return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), pa.array(n)] + [pa.array(m[at].view(np.int64)) for m in more],
-        names=["h", "n", "context", "follower"][:2 + len(more)])
+        names=["h", "n", "context", "tail"][:2 + len(more)])
 
 
 #: Tokens that a task gathers before it sends their counts on.
@@ -121,112 +141,137 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _gathered((_tokens(w)[0],) for b in batches for _, _, w in blocks(b.column(0), NOT_SPACE))
 
 
-def _run_counts(batches: Iterator[pa.RecordBatch], size: int, shorter: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of runs whose first and last ``size - 1`` tokens are both frequent."""
-    def parts():
+def _run_counts(batches: Iterator[pa.RecordBatch], size: int, shorter: Bitmap,
+                own: Bitmap | None, parts: bool) -> Iterator[pa.RecordBatch]:
+    """Counts of runs whose first and last ``size - 1`` tokens may both be frequent.
+
+    ``own`` leaves out runs that are known to be rare. With ``parts`` each run comes with the
+    hashes of those first tokens (its context) and last tokens (its tail).
+    """
+    def found():
         for batch in batches:
             for _, _, words in blocks(batch.column(0), NOT_SPACE):
                 tokens, first = _tokens(words)
                 ends = _run_hashes(tokens, first, size - 1)
-                known, _ = _find(shorter, shorter, ends)
+                known = shorter.may_hold(ends)
                 run = _run_hashes(tokens, first, size)
                 at = np.flatnonzero(known & np.append(False, known[:-1]) & (run != 0))
-                yield run[at], ends[at - 1], tokens[at]
-    return _gathered(parts())
-
-
-def _rows(df: DataFrame, columns: str) -> list[np.ndarray]:
-    """A bounded table as numpy columns; hashes unsigned and in order of the first."""
-    rows = df.select(*columns.split()).toArrow()
-    out = [c.to_numpy() for c in rows.columns]
-    order = np.argsort(out[0].view(np.uint64))
-    return [c[order] for c in out]
-
-
-def fit_tree(texts: DataFrame, depth: int = DEPTH, text_col: str = "text") -> tuple[Tree, DataFrame]:
-    """Count ``texts`` and grow the tree. Returns it with the counts (h, n) of all words."""
+                if own:
+                    at = at[own.may_hold(run[at])]
+                yield (run[at], ends[at - 1], ends[at]) if parts else (run[at],)
+    return _gathered(found())
+
+
+def _frequent_runs(texts: DataFrame, size: int, shorter: Bitmap) -> DataFrame:
+    """(h, n, context, tail) of all runs of ``size`` tokens that occur often enough."""
+    own = None
+    if size == 2:  # most pairs are rare: their hashes alone are counted first
+        own = _bitmap(stored(texts.mapInArrow(lambda b: _run_counts(b, size, shorter, None, False), "h long, n long")
+                             .groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT), "pair-counts"))
+    return stored(texts.mapInArrow(lambda b: _run_counts(b, size, shorter, own, True),
+                                   "h long, n long, context long, tail long")
+                  .groupBy("h").agg(F.sum("n").alias("n"), F.first("context").alias("context"),
+                                    F.first("tail").alias("tail"))
+                  .where(F.col("n") >= LEAST_COUNT), "run-counts")
+
+
+def fit_tree(texts: DataFrame, depth: int = DEPTH, text_col: str = "text") -> Tree:
+    """Count ``texts`` and grow the tree, one length of context after the other."""
     source = texts.select(text_col)
     counts = stored(source.mapInArrow(_word_counts, "h long, n long")
                     .groupBy("h").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    tree = Tree(total.tokens or 0, total.distinct)
-    least = max(LEAST_COUNT, int(LEAST_SHARE * tree.tokens))
-    # bounded: at most 1 / LEAST_SHARE words or runs reach this count
-    words, tree.counts = _rows(counts.where(F.col("n") >= least), "h n")
-    tree.words = words.view(np.uint64)
-    log_root = np.log10((tree.counts + 1) / (tree.tokens + tree.distinct + 1))
-    shorter, totals = tree.words, tree.counts
-    parents: tuple[np.ndarray, np.ndarray] | None = None
+    tokens, distinct = total.tokens or 0, total.distinct
+    logs = F.log10(F.col("n") + 1)
+    values = [counts.select("h", "n", F.lit(WORD).alias("part"), logs.alias("v"))]
+    # p: log10 probability of a run's last token after the others
+    shorter = counts.where(F.col("n") >= LEAST_COUNT).select(
+        "h", "n", (logs - float(np.log10(tokens + distinct + 1))).alias("p"))
     for size in range(2, depth + 2):
-        runs = stored(source.mapInArrow(lambda b, s=size, k=shorter: _run_counts(b, s, k),
-                                        "h long, n long, context long, follower long")
-                      .groupBy("h").agg(F.sum("n").alias("n"), F.first("context").alias("context"),
-                                        F.first("follower").alias("follower"))
-                      .where(F.col("n") >= least), "run-counts")
-        h, n, context, follower = _rows(runs, "h n context follower")
-        h, context, follower = (x.view(np.uint64) for x in (h, context, follower))
-        state, own = np.unique(context, return_inverse=True)
-        whole = _find(shorter, totals, state)[1]  # how often each context stands in the corpus
-        root = 10 ** _find(tree.words, log_root, follower)[1]
-        share = (n - DISCOUNT) / whole[own]
-        # divergence from the words that usually follow, summed over the frequent followers
-        told = np.bincount(own, 2 * n * np.log(np.maximum(share / root, 1e-300)), minlength=len(state))
-        left = np.maximum(1 - np.bincount(own, share, minlength=len(state)), 1e-9)
-        rest = np.maximum(1 - np.bincount(own, root, minlength=len(state)), 1e-9)
-        told += 2 * np.maximum(whole - np.bincount(own, n, minlength=len(state)), 0) * np.log(left / rest)
-        keep = told >= DIVERGENCE * np.bincount(own, minlength=len(state))
-        tree.runs.append((h[keep[own]], np.log10(share / root)[keep[own]]))
-        tree.states.append((state[keep], np.log10(left / rest)[keep]))
-        shorter, totals = h, n
-        if not len(h):
+        runs = _frequent_runs(source, size, _bitmap(shorter))
+        shares = stored(
+            runs.join(shorter.select(F.col("h").alias("tail"), F.col("p").alias("usual")), "tail")
+            .join(shorter.select(F.col("h").alias("context"), F.col("n").alias("whole")), "context")
+            .select("h", "n", "context", "whole", "usual",
+                    F.log10((F.col("n") - DISCOUNT) / F.col("whole")).alias("share")), "run-shares")
+        left, usual = (F.greatest(1 - F.sum(F.pow(F.lit(10.0), F.col(c))), F.lit(1e-9)) for c in ("share", "usual"))
+        # divergence from the words that usually follow, summed over the frequent followers and the rest
+        states = stored(
+            shares.groupBy("context").agg(
+                F.max("whole").alias("n"), F.count(F.lit(1)).alias("followers"), F.sum("n").alias("followed"),
+                F.sum(F.col("n") * (F.col("share") - F.col("usual"))).alias("told"),
+                F.log10(left / usual).alias("rest"))
+            .where(2 * _LN10 * (F.col("told") + (F.col("n") - F.col("followed")) * F.col("rest"))
+                   >= DIVERGENCE * F.col("followers")).select("context", "n", "rest"), "states")
+        shorter = stored(
+            shares.join(states.select("context", "rest"), "context", "left")
+            .select("h", "n", F.when(F.col("rest").isNull(), F.col("usual")).otherwise(F.col("share")).alias("p"),
+                    (F.col("share") - F.col("usual") - F.col("rest")).alias("v")), "run-values")
+        values += [states.select(F.col("context").alias("h"), "n", F.lit(CONTEXT), F.col("rest")),
+                   shorter.where("v is not null").select("h", "n", F.lit(RUN), "v")]
+        if shorter.isEmpty():
             break
-    return tree, counts
-
-
-def _corrections(tokens: np.ndarray, first: np.ndarray, tree: Tree) -> np.ndarray:
-    """What the longest state of each token's history adds to the root's log10 probability."""
-    out, done = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
-    for size in range(len(tree.runs), 0, -1):
-        history = np.append(np.uint64(0), _run_hashes(tokens, first, size)[:-1])
-        history[first[:-1]] = 0
-        state, rest = _find(*tree.states[size - 1], history)
-        state &= ~done & (history != 0)
-        said, more = _find(*tree.runs[size - 1], _run_hashes(tokens, first, size + 1))
-        out = np.where(state, np.where(said, more, rest), out)
-        done |= state
-    return out
+    return Tree(tokens, distinct, reduce(DataFrame.union, values))
+
+
+@dataclass
+class Common:
+    """Values of the most common words and runs by their sorted hashes, and a bitmap of all runs' values."""
 
+    keys: np.ndarray
+    values: np.ndarray
+    runs: Bitmap
 
-def _known_part(texts: pa.Array, tree: Tree) -> pa.Array:
-    """Per text: tokens, frequent tokens, their log10 (c + 1), the states' corrections."""
-    parts = [[], [], [], []]
-    for _, _, words in blocks(texts, NOT_SPACE):
+    def look_up(self, words: Words, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: hashes that may have values, their texts, whether and where they are in ``keys``."""
         tokens, first = _tokens(words)
-        known, counts = _find(tree.words, tree.counts, tokens)
-        for part, x in zip(parts, (np.ones(len(tokens)), known, np.log10(counts + 1),
-                                   _corrections(tokens, first, tree))):
-            part.append(np.add.reduceat(x.astype(float), first[:-1]))
-    columns = [np.concatenate(p) if p else np.zeros(0) for p in parts]
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        for size in sizes:
+            h = _run_hashes(tokens, first, size)
+            at = np.arange(len(h)) if size == 1 else np.flatnonzero((h != 0) & self.runs.may_hold(h))
+            place = np.minimum(np.searchsorted(self.keys, h[at]), max(len(self.keys) - 1, 0))
+            known = self.keys[place] == h[at] if len(self.keys) else np.zeros(len(at), bool)
+            yield h[at], text[at], known, place
+
+
+def _common(tree: Tree) -> Common:
+    # bounded: at most 1 / COMMON_SHARE words, or runs of one length, reach this count
+    rows = (tree.values.where(F.col("n") >= max(LEAST_COUNT, int(COMMON_SHARE * tree.tokens)))
+            .select("h", "part", "v").toArrow())
+    keys, own = np.unique(rows["h"].to_numpy().view(np.uint64), return_inverse=True)
+    is_word, v = rows["part"].to_numpy() == WORD, rows["v"].to_numpy()
+    values = np.stack([np.bincount(own, x, minlength=len(keys)) for x in (is_word, v * is_word, v * ~is_word)])
+    return Common(keys, values, _bitmap(tree.values.where(F.col("part") != WORD)))
+
+
+def _common_part(texts: pa.Array, common: Common, sizes: range) -> pa.Array:
+    """Per text: tokens, common tokens, their log10 (n + 1), the corrections of common runs."""
+    parts = [np.zeros((4, 0))]
+    for a, b, words in blocks(texts, NOT_SPACE):
+        sums = np.zeros((4, b - a))
+        sums[0] = words.counts + 1
+        for _, text, known, place in common.look_up(words, sizes):
+            for total, values in zip(sums[1:], common.values):
+                total += np.bincount(text[known], values[place[known]], minlength=b - a)
+        parts.append(sums)
+    n_tokens, n_known, logs, more = np.concatenate(parts, axis=1)
     return pa.StructArray.from_arrays(
-        [pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)),
-         pa.array(columns[2]), pa.array(columns[3])], names=["n_tokens", "n_known", "logs", "more"])
+        [pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(logs), pa.array(more)],
+        names=["n_tokens", "n_known", "logs", "more"])
 
 
-def _rare_words(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(id, hash, n) of the words that the tree does not hold."""
+def _other_runs(batches: Iterator[pa.RecordBatch], common: Common, sizes: range) -> Iterator[pa.RecordBatch]:
+    """(id, hash, n) of the runs of each text, of the given lengths, that are not common."""
     for batch in batches:
         for a, _, words in blocks(batch.column(1), NOT_SPACE):
-            tokens, first = _tokens(words)
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            at = np.flatnonzero(~_find(known, known, tokens)[0])
-            order = at[np.lexsort((tokens[at], text[at]))]
-            new = np.ones(len(order), bool)
-            new[1:] = (tokens[order][1:] != tokens[order][:-1]) | (text[order][1:] != text[order][:-1])
-            head = np.flatnonzero(new)
+            found = [(h[~known], text[~known]) for h, text, known, _ in common.look_up(words, sizes)]
+            h, text = (np.concatenate(x) for x in zip(*found))
+            _, at, n = np.unique(h ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+            order = np.argsort(text[at], kind="stable")
+            at, n = at[order], n[order]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(a + text[order[head]])),
-                 pa.array(tokens[order[head]].view(np.int64)),
-                 pa.array(np.diff(np.append(head, len(order))).astype(np.int32))], names=["id", "h", "n"])
+                [batch.column(0).take(pa.array(a + text[at])), pa.array(h[at].view(np.int64)),
+                 pa.array(n.astype(np.int32))], names=["id", "h", "n"])
 
 
 def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str = "doc_id",
@@ -236,21 +281,32 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str
     The tree learns from the rows where ``train`` holds. Returns the id, n_tokens (words and one
     end), n_known (tokens seen in training), train_tokens, base_score (root) and score (tree).
     Words end at ASCII white space, with A-Z in lower case. A null text is an empty one: its end
-    is its only token. Rows that repeat an id are scored apart but share the count of rare words,
-    so ids should be unique. An empty training set knows no token.
+    is its only token. Rows that repeat an id are scored apart but share what their less common
+    words and runs add, so ids should be unique. An empty training set knows no token.
     """
-    tree, counts = fit_tree(docs.where(train), depth, text_col)
+    tree = fit_tree(docs.where(train), depth, text_col)
+    common = _common(tree)
     kind = docs.schema[id_col].dataType.simpleString()
-    rare = (docs.select(id_col, text_col)
-            .mapInArrow(lambda b: _rare_words(b, tree.words), f"id {kind}, h long, n int")
-            .join(counts.select("h", F.col("n").alias("c")), "h")
-            .groupBy("id").agg(F.sum("n").alias("_n"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("_logs")))
-    own = F.arrow_udf(lambda t: _known_part(t, tree),
+    is_word, v = F.col("part") == WORD, F.col("n") * F.col("v")
+
+    def joined(sizes: range, values: DataFrame, name: str) -> DataFrame:
+        return stored(docs.select(id_col, text_col)
+                      .mapInArrow(lambda b: _other_runs(b, common, sizes), f"id {kind}, h long, n int")
+                      .join(values.select("h", "part", "v"), "h")
+                      .groupBy("id").agg(F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("_n"),
+                                         F.sum(F.when(is_word, v).otherwise(0.0)).alias("_logs"),
+                                         F.sum(F.when(is_word, 0.0).otherwise(v)).alias("_more")), name)
+
+    # words and longer runs one after the other, so that only one of them is shuffled at a time
+    other = (joined(range(1, 2), tree.values, "word-scores")
+             .union(joined(range(2, depth + 2), tree.values.where(F.col("part") != WORD), "run-scores"))
+             .groupBy("id").agg(*(F.sum(c).alias(c) for c in ("_n", "_logs", "_more"))))
+    own = F.arrow_udf(lambda t: _common_part(t, common, range(1, depth + 2)),
                       "n_tokens long, n_known long, logs double, more double").asNondeterministic()
     whole = float(np.log10(tree.tokens + tree.distinct + 1))
     parts = docs.select(F.col(id_col), own(text_col).alias("_own")).select(id_col, "_own.*")
     base = F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * whole
-    return (parts.join(rare, F.col(id_col).eqNullSafe(F.col("id")), "left")
+    return (parts.join(other, F.col(id_col).eqNullSafe(F.col("id")), "left")
             .select(id_col, "n_tokens", (F.col("n_known") + F.coalesce("_n", F.lit(0))).alias("n_known"),
                     F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-                    (base + F.col("more")).alias("score")))
+                    (base + F.col("more") + F.coalesce("_more", F.lit(0.0))).alias("score")))
