@@ -126,6 +126,20 @@ def test_rule_counts_and_host_verdicts(spark, corpus, rng):
     assert kept == {f"good{i}" for i in range(4)}
 
 
+def test_symbols_lines_and_word_lengths_fail_documents_and_hosts(spark, rng):
+    line = prose(rng, 12)
+    bad = {"symbols": f"{prose(rng, 30)} ### $$$ | |", "lines": "\n".join([prose(rng, 60), "so it is", *["so it is"] * 2]),
+           "short": " ".join(rng.choices("abcdefgh", k=40)), "long": " ".join(prose(rng, 60).replace(" ", "")[i:i + 12]
+                                                                               for i in range(0, 180, 12))}
+    rows = [(i, t, f"{k}{i % 2}") for k, t in bad.items() for i in range(2)]
+    rows += [(i, f"{line} {prose(rng, 20)}", f"good{i % 9}") for i in range(300)]
+    rows += [(i, f"{prose(rng, 30)} {'# ' * 9}" if i % 50 else line, "junk") for i in range(200)]
+    got = host_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    fine = got.where("not base_failed").groupBy("source").agg({"kept": "max"}).collect()
+    assert {r[0] for r in fine if r[1]} == {f"good{i}" for i in range(9)}
+    assert got.where("source = 'junk' and host_failed").count() == 200
+
+
 def test_license_phrases_and_changed_notices(corpus, rng):
     grant = licenses.TEMPLATES["mit-notice"][1].split()
     docs = corpus("x Apache License, and CC-BY here; apache license", " ".join(grant[:8] + ["new"] + grant[8:]),
