@@ -152,6 +152,20 @@ def test_license_phrases_and_changed_notices(corpus, rng):
     assert all(not got[i].labels and got[i].score == 0 for i in [*range(n), n + 3])
 
 
+def test_notices_of_other_versions_and_terms_are_told_apart(corpus):
+    gpl = ("under the terms of the GNU {}General Public License as published by the Free Software Foundation; "
+           "either version {} of the License, or any later version")
+    cc = "This work is licensed under a Creative Commons Attribution{} {} International License. 2 files"
+    texts = {gpl.format("", 3): ["gpl", "gpl-3.0"], gpl.format("", 2): ["gpl"], gpl.format("Affero ", 3): [],
+             "licensed under the GNU General Public License, version 2": ["gpl"],
+             "licensed under the GNU General Public License v3": ["gpl", "gpl-3.0"],
+             cc.format("", "4.0"): ["cc-by-4.0"], cc.format("", "3.0"): [],
+             cc.format("-NonCommercial", "4.0"): ["cc-by-nc-4.0"], cc.format("-ShareAlike", "4.0"): ["cc-by-sa-4.0"],
+             cc.format("-NonCommercial-ShareAlike", "4.0"): []}
+    got = by_id(licenses.scan_licenses(corpus(*texts)))
+    assert [got[len(ODD) + i].labels for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -6,6 +6,8 @@ document position less its template position: a notice that stands in the text,
 with words changed, added or left out, gathers its votes on one diagonal or on close
 ones. Votes are counted per diagonal, neighbouring diagonals are merged into a span, and
 a span counts when it holds enough of the template and is not stretched far beyond it.
+Versions and terms such as NonCommercial tell licenses apart, so a span must have exactly
+those of its template.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .words import ALPHANUMERIC, blocks, rolling
+from .words import ALPHANUMERIC, Words, blocks, rolling
 
 GRAM = 3
 #: Diagonals this close belong to one span: so many words may be added or left out at once.
@@ -25,6 +27,14 @@ SLACK = 2
 #: Share of a template's word runs that a span must hold, and its greatest length in template lengths.
 COVERAGE, STRETCH = 0.7, 1.5
 
+#: Words that tell licenses apart, by what they say. Numbers do so too.
+TERMS = {
+    "nc": "nc", "noncommercial": "nc", "commercial": "nc",
+    "sa": "sa", "sharealike": "sa", "alike": "sa",
+    "nd": "nd", "noderivatives": "nd", "derivatives": "nd", "noderivs": "nd", "derivs": "nd",
+    "lesser": "lesser", "library": "lesser", "affero": "affero",
+}
+
 #: Phrases that name a license by themselves, and the label each gives.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -60,18 +70,32 @@ def _hashes(text: str) -> np.ndarray:
     return found[0]
 
 
+def _deciding(words: Words) -> tuple[np.ndarray, list[str]]:
+    """Which words are numbers (also after a v) or ``TERMS``, and what they say."""
+    digits = np.append(0, np.cumsum((words.data >= 48) & (words.data <= 57)))
+    n, size = digits[words.end] - digits[words.start], words.end - words.start
+    number = (n > 0) & ((n == size) | ((n == size - 1) & (words.data[words.start] == ord("v"))))
+    at = np.flatnonzero(number | np.isin(words.hashes(), _TERM_HASHES))
+    texts = [words.data[a:b].tobytes().decode() for a, b in zip(words.start[at], words.end[at])]
+    return at, [TERMS.get(t) or t.removeprefix("v") for t in texts]
+
+
+_TERM_HASHES = _hashes(" ".join(TERMS))
+
+
 def template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]] = TEMPLATES,
                    gram: int = GRAM) -> DataFrame:
-    """One row for each run of ``gram`` words of each template: hash, place and sizes."""
+    """One row for each run of ``gram`` words of each template: hash, place, sizes and deciding words."""
     rows, number = [], 0
     for label, texts in templates.items():
         for text in texts:
             words = _hashes(text)
             grams = rolling(words, gram).view(np.int64)
-            rows += [(int(h), number, label, k, len(grams), len(words)) for k, h in enumerate(grams)]
+            deciding = [x for _, _, w in blocks(pa.array([text]), ALPHANUMERIC) for x in _deciding(w)[1]]
+            rows += [(int(h), number, label, k, len(grams), len(words), deciding) for k, h in enumerate(grams)]
             number += 1
     return spark.createDataFrame(
-        rows, "h long, template int, label string, place long, n_grams long, size long")
+        rows, "h long, template int, label string, place long, n_grams long, size long, deciding array<string>")
 
 
 def _grams(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
@@ -85,6 +109,16 @@ def _grams(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBa
                  pa.array(rolling(words.hashes(), gram)[at].view(np.int64))], names=["id", "at", "h"])
 
 
+def _deciding_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a, _, words in blocks(batch.column(1), ALPHANUMERIC):
+            at, said = _deciding(words)
+            text = words.text_of[at]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(a + text)), pa.array(at - words.first[text]),
+                 pa.array(said, pa.string())], names=["id", "at", "word"])
+
+
 def license_spans(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", gram: int = GRAM) -> DataFrame:
     """(id, label, start, stop, coverage) of every notice found, in words from 0.
@@ -98,7 +132,8 @@ def license_spans(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     hits = (docs.select(id_col, text_col)
             .mapInArrow(lambda b: _grams(b, gram), f"id {kind}, at long, h long")
             .join(F.broadcast(templates), "h"))
-    votes = (hits.groupBy("id", "template", "label", "n_grams", "size",
+    notice = ["id", "template", "label", "n_grams", "size", "deciding"]
+    votes = (hits.groupBy(*notice,
                           (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.min("at").alias("start"), (F.max("at") + gram).alias("stop"),
                   F.countDistinct("place").alias("votes")))
@@ -106,13 +141,21 @@ def license_spans(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     gap = F.col("diagonal") - F.lag("diagonal").over(along)
     merged = (votes.withColumn("new", F.when(gap <= SLACK, 0).otherwise(1))
               .withColumn("span", F.sum("new").over(along))
-              .groupBy("id", "template", "label", "n_grams", "size", "span")
+              .groupBy(*notice, "span")
               .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                   F.sum("votes").alias("votes")))
-    return (merged.withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
+                   F.sum("votes").alias("votes"),
+                   # where the whole template begins and ends, by its first and last run in the text
+                   F.min_by("diagonal", "start").alias("begin"),
+                   (F.max_by("diagonal", "stop") + F.col("size")).alias("end")))
+    spans = (merged.withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
             .where((F.col("coverage") >= COVERAGE)
                    & (F.col("stop") - F.col("start") <= F.greatest(F.col("size") * STRETCH,
-                                                                   F.col("size") + SLACK)))
+                                                                   F.col("size") + SLACK))))
+    said = (docs.select(id_col, text_col).mapInArrow(_deciding_words, f"id {kind}, at long, word string")
+            .groupBy(F.col("id").alias("_id")).agg(F.array_sort(F.collect_set(F.struct("at", "word"))).alias("said")))
+    own = F.filter(F.coalesce("said", F.array()), lambda w: (w["at"] >= F.col("begin")) & (w["at"] < F.col("end")))
+    return (spans.join(said, F.col("id").eqNullSafe(F.col("_id")), "left")
+            .where((F.size("deciding") == 0) | (F.transform(own, lambda w: w["word"]) == F.col("deciding")))
             .select(F.col("id").alias(id_col), "label", "start", "stop", "coverage"))
 
 
