@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontaminate, host_rules, language_model, licenses, mixing, quality_model, sharding,
+from . import (collocations, decontaminate, host_rules, language_model, licenses, mixing, quality_model, sharding,
                simhash, substrings, toxicity)
 
 
@@ -115,3 +115,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held = _held_out(7, 2)
     found = language_model.score_texts(read_table(spark, sf_dir, "documents"), ~held)
     return found.select("doc_id", held.alias("held_out"), *found.columns[1:])
+
+
+def frequent_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words most firmly stand together."""
+    return collocations.mine_collocations(read_table(spark, sf_dir, "documents"))
