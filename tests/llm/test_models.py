@@ -113,6 +113,21 @@ def test_suffix_tree_scores(spark, corpus, rng):
     assert all(got[d].score > got[d].base_score for d in held)
 
 
+def test_rows_that_share_an_id_are_scored_apart(spark):
+    rows = [(1, "a b c d"), (1, "a b c"), (None, "a b"), (None, "a"), (2, "a b c d"), (2, "a b c d"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.score_texts(docs, F.lit(True)).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known) for r in got) == sorted(
+        (str(d), len((t or "").split()) + 1, len((t or "").split()) + 1) for d, t in rows)
+    assert len({r.base_score for r in got if r.n_tokens == 5}) == 1
+
+
+def test_scores_of_nothing(corpus):
+    assert language_model.score_texts(corpus().limit(0), F.lit(True)).count() == 0
+    untrained = language_model.score_texts(corpus("a b"), F.lit(False)).collect()
+    assert len(untrained) == len(ODD) + 1 and all(r.n_known == 0 for r in untrained)
+
+
 def test_states_of_the_suffix_tree_sum_to_one(corpus):
     docs = corpus(*["the cat sat on the mat"] * 30, *["the dog ran on the mat"] * 30, *["a dog sat on a cat"] * 30)
     tree = language_model.fit_tree(docs)

@@ -21,7 +21,7 @@ the most common runs, and a bitmap that rules out most runs that are not in the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .bitmaps import Bitmap, bitmap_of
+from .key_lists import flat, list_rows, merge_parts, part_count, part_of
 from .store import stored
 from .words import NOT_SPACE, Words, blocks, mix
 
@@ -42,8 +44,6 @@ DIVERGENCE = 8.0
 DISCOUNT = 0.75
 #: Share of all tokens from which a run's values are looked up in the task and not joined.
 COMMON_SHARE = 2e-6
-#: Binary logarithm of the most 64-bit words that a bitmap has (64 MB).
-MOST_BITMAP = 23
 #: Stands for the end of a text, which is a token too.
 END = np.uint64(0x656E64206F662074)
 _TURN = np.uint64(0x9E3779B97F4A7C15)
@@ -66,28 +66,6 @@ class Tree:
     values: DataFrame
 
 
-@dataclass
-class Bitmap:
-    """One bit for each hash of a set; others share a bit with one of them only by chance."""
-
-    bits: np.ndarray
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> np.uint64(64 - (len(self.bits).bit_length() - 1))
-        return (self.bits[place] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _bitmap(rows: DataFrame) -> Bitmap:
-    """Bitmap of the column h, with 32 bits or more for each row until it has its full size."""
-    size = min(max((rows.count() // 2).bit_length(), 6), MOST_BITMAP)
-    # bounded: at most 2 ** MOST_BITMAP rows
-    found = stored(rows.groupBy(F.shiftrightunsigned("h", 64 - size).alias("place"))
-                   .agg(F.expr("bit_or(shiftleft(1L, cast(h & 63 as int)))").alias("bits")), "bitmap").toArrow()
-    bits = np.zeros(1 << size, np.uint64)
-    bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return Bitmap(bits)
-
-
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text, each text followed by its end, and first positions."""
     n = len(words.first) - 1
@@ -114,72 +92,79 @@ def _run_hashes(tokens: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _count(keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(n)] + [pa.array(m[at].view(np.int64)) for m in more],
-        names=["h", "n", "context", "tail"][:2 + len(more)])
-
-
 #: Tokens that a task gathers before it sends their counts on.
 GATHERED = 1 << 21
 
 
-def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+def _gathered(found: Iterator[tuple[np.ndarray, ...]], parts: int) -> Iterator[pa.RecordBatch]:
+    """Count equal hashes, the first of each array tuple; the other arrays follow from them."""
+    def sent(held):
+        h, *more = (np.concatenate(c) for c in zip(*held))
+        h, at, n = np.unique(h, return_index=True, return_counts=True)
+        return list_rows(part_of(h, parts), h=h.view(np.int64), n=n.astype(np.int32),
+                         **{name: m[at].view(np.int64) for name, m in zip(("context", "tail"), more)})
+
     held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
+    for arrays in found:
+        held.append(arrays)
+        size += len(arrays[0])
         if size >= GATHERED:
-            yield _count(*(np.concatenate(c) for c in zip(*held)))
+            yield sent(held)
             held, size = [], 0
-    if held:
-        yield _count(*(np.concatenate(c) for c in zip(*held)))
+    if size:
+        yield sent(held)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _gathered((_tokens(w)[0],) for b in batches for _, _, w in blocks(b.column(0), NOT_SPACE))
+def _merged(rows: pa.Table, least: int) -> pa.Table:
+    """Sum the counts of a part of the hashes and keep those that occur often enough."""
+    h, at, own = np.unique(flat(rows, "h").to_numpy(), return_index=True, return_inverse=True)
+    n = np.bincount(own, flat(rows, "n").to_numpy(), len(h)).astype(np.int64)
+    kept = n >= least
+    return pa.table({"h": h[kept], "n": n[kept],
+                     **{c: flat(rows, c).take(pa.array(at[kept])) for c in rows.column_names[3:]}})
 
 
-def _run_counts(batches: Iterator[pa.RecordBatch], size: int, shorter: Bitmap,
-                own: Bitmap | None, parts: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of runs whose first and last ``size - 1`` tokens may both be frequent.
+def _counted(texts: DataFrame, find: Callable[[Words], tuple[np.ndarray, ...]], parts: int, least: int,
+             name: str, columns: int = 0) -> DataFrame:
+    """Table of h, n and further columns of the hashes that ``find`` gives for the words of all texts."""
+    more = ["context", "tail"][:columns]
+    rows = texts.mapInArrow(
+        lambda batches: _gathered((find(w) for b in batches for _, _, w in blocks(b.column(0), NOT_SPACE)), parts),
+        "part int, h array<long>, n array<int>" + "".join(f", {c} array<long>" for c in more))
+    return stored(merge_parts(rows, lambda t: _merged(t, least),
+                              "h long, n long" + "".join(f", {c} long" for c in more)), name)
 
-    ``own`` leaves out runs that are known to be rare. With ``parts`` each run comes with the
+
+def _find_runs(words: Words, size: int, shorter: Bitmap, own: Bitmap | None, parted: bool) -> tuple[np.ndarray, ...]:
+    """Runs whose first and last ``size - 1`` tokens may both be frequent.
+
+    ``own`` leaves out runs that are known to be rare. With ``parted`` each run comes with the
     hashes of those first tokens (its context) and last tokens (its tail).
     """
-    def found():
-        for batch in batches:
-            for _, _, words in blocks(batch.column(0), NOT_SPACE):
-                tokens, first = _tokens(words)
-                ends = _run_hashes(tokens, first, size - 1)
-                known = shorter.may_hold(ends)
-                run = _run_hashes(tokens, first, size)
-                at = np.flatnonzero(known & np.append(False, known[:-1]) & (run != 0))
-                if own:
-                    at = at[own.may_hold(run[at])]
-                yield (run[at], ends[at - 1], ends[at]) if parts else (run[at],)
-    return _gathered(found())
-
-
-def _frequent_runs(texts: DataFrame, size: int, shorter: Bitmap) -> DataFrame:
+    tokens, first = _tokens(words)
+    ends = _run_hashes(tokens, first, size - 1)
+    known = shorter.may_hold(ends)
+    run = _run_hashes(tokens, first, size)
+    at = np.flatnonzero(known & np.append(False, known[:-1]) & (run != 0))
+    if own:
+        at = at[own.may_hold(run[at])]
+    return (run[at], ends[at - 1], ends[at]) if parted else (run[at],)
+
+
+def _frequent_runs(texts: DataFrame, size: int, shorter: Bitmap, parts: int) -> DataFrame:
     """(h, n, context, tail) of all runs of ``size`` tokens that occur often enough."""
     own = None
-    if size == 2:  # most pairs are rare: their hashes alone are counted first
-        own = _bitmap(stored(texts.mapInArrow(lambda b: _run_counts(b, size, shorter, None, False), "h long, n long")
-                             .groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT), "pair-counts"))
-    return stored(texts.mapInArrow(lambda b: _run_counts(b, size, shorter, own, True),
-                                   "h long, n long, context long, tail long")
-                  .groupBy("h").agg(F.sum("n").alias("n"), F.first("context").alias("context"),
-                                    F.first("tail").alias("tail"))
-                  .where(F.col("n") >= LEAST_COUNT), "run-counts")
+    if size <= 3:  # most short runs are rare: their hashes alone are counted first
+        own = bitmap_of(_counted(texts, lambda w: _find_runs(w, size, shorter, None, False), parts, LEAST_COUNT,
+                                 "frequent-runs"))
+    return _counted(texts, lambda w: _find_runs(w, size, shorter, own, True), parts, LEAST_COUNT, "run-counts", 2)
 
 
 def fit_tree(texts: DataFrame, depth: int = DEPTH, text_col: str = "text") -> Tree:
     """Count ``texts`` and grow the tree, one length of context after the other."""
     source = texts.select(text_col)
-    counts = stored(source.mapInArrow(_word_counts, "h long, n long")
-                    .groupBy("h").agg(F.sum("n").alias("n")), "word-counts")
+    parts = part_count((source.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // 8)
+    counts = _counted(source, lambda w: (_tokens(w)[0],), parts, 1, "word-counts")
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = total.tokens or 0, total.distinct
     logs = F.log10(F.col("n") + 1)
@@ -188,7 +173,7 @@ def fit_tree(texts: DataFrame, depth: int = DEPTH, text_col: str = "text") -> Tr
     shorter = counts.where(F.col("n") >= LEAST_COUNT).select(
         "h", "n", (logs - float(np.log10(tokens + distinct + 1))).alias("p"))
     for size in range(2, depth + 2):
-        runs = _frequent_runs(source, size, _bitmap(shorter))
+        runs = _frequent_runs(source, size, bitmap_of(shorter), parts)
         shares = stored(
             runs.join(shorter.select(F.col("h").alias("tail"), F.col("p").alias("usual")), "tail")
             .join(shorter.select(F.col("h").alias("context"), F.col("n").alias("whole")), "context")
@@ -241,37 +226,82 @@ def _common(tree: Tree) -> Common:
     keys, own = np.unique(rows["h"].to_numpy().view(np.uint64), return_inverse=True)
     is_word, v = rows["part"].to_numpy() == WORD, rows["v"].to_numpy()
     values = np.stack([np.bincount(own, x, minlength=len(keys)) for x in (is_word, v * is_word, v * ~is_word)])
-    return Common(keys, values, _bitmap(tree.values.where(F.col("part") != WORD)))
-
-
-def _common_part(texts: pa.Array, common: Common, sizes: range) -> pa.Array:
-    """Per text: tokens, common tokens, their log10 (n + 1), the corrections of common runs."""
-    parts = [np.zeros((4, 0))]
-    for a, b, words in blocks(texts, NOT_SPACE):
-        sums = np.zeros((4, b - a))
-        sums[0] = words.counts + 1
-        for _, text, known, place in common.look_up(words, sizes):
-            for total, values in zip(sums[1:], common.values):
-                total += np.bincount(text[known], values[place[known]], minlength=b - a)
-        parts.append(sums)
-    n_tokens, n_known, logs, more = np.concatenate(parts, axis=1)
-    return pa.StructArray.from_arrays(
-        [pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(logs), pa.array(more)],
-        names=["n_tokens", "n_known", "logs", "more"])
-
-
-def _other_runs(batches: Iterator[pa.RecordBatch], common: Common, sizes: range) -> Iterator[pa.RecordBatch]:
-    """(id, hash, n) of the runs of each text, of the given lengths, that are not common."""
+    return Common(keys, values, bitmap_of(tree.values.where(F.col("part") != WORD)))
+
+
+def _text_sums(words: Words, common: Common, sizes: range) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """What the common words and runs of each text add up to, and (hash, text) of the others.
+
+    The sums are rows of tokens, known tokens, their log10 (n + 1) and the corrections of runs.
+    """
+    sums, others = np.zeros((4, len(words.counts))), []
+    sums[0] = words.counts + 1
+    for h, text, known, place in common.look_up(words, sizes):
+        for total, values in zip(sums[1:], common.values):
+            total += np.bincount(text[known], values[place[known]], minlength=len(total))
+        others.append((h[~known], text[~known]))
+    return sums, others
+
+
+_SUMS = ("tokens", "known", "logs", "more")
+
+
+def _text_lists(batches: Iterator[pa.RecordBatch], common: Common, sizes: range, parts: int) -> Iterator[pa.RecordBatch]:
+    """For each part of the hashes, its hashes in each text; and sums of texts in parts of their own.
+
+    ``size`` is the number of hashes of each text in ``id`` and ``text``. Parts of sums are negative.
+    """
+    def sent(held):
+        ids, texts = (pa.concat_arrays([x[k] for x in held]) for k in (0, 1))
+        sums = np.concatenate([x[2] for x in held], axis=1)
+        starts = np.cumsum([0] + [len(x[0]) for x in held])
+        h = np.concatenate([h for x in held for h, _ in x[3]])
+        text = np.concatenate([at + start for x, start in zip(held, starts) for _, at in x[3]])
+        part = part_of(h, parts)
+        order = np.lexsort((text, part))
+        h, text, part = h[order], text[order], part[order]
+        head = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+        hashes = list_rows(part, h=h.view(np.int64))
+        own = list_rows(part[head], id=ids.take(pa.array(text[head])), text=texts.take(pa.array(text[head])),
+                        size=np.diff(np.append(head, len(h))).astype(np.int32))
+        none = pa.nulls(len(own), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([*own.columns, hashes.column("h"), *[none] * 4],
+                                         names=[*own.schema.names, "h", *_SUMS])
+        row = list_rows(np.full(len(ids), -1 - texts[0].as_py() % parts, np.int32), id=ids, text=texts,
+                        **dict(zip(_SUMS, sums)))
+        none = [pa.nulls(1, pa.list_(t)) for t in (pa.int32(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*row.columns[:3], *none, *row.columns[3:]],
+                                         names=["part", "id", "text", "size", "h", *_SUMS])
+
+    held, size = [], 0
     for batch in batches:
-        for a, _, words in blocks(batch.column(1), NOT_SPACE):
-            found = [(h[~known], text[~known]) for h, text, known, _ in common.look_up(words, sizes)]
-            h, text = (np.concatenate(x) for x in zip(*found))
-            _, at, n = np.unique(h ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
-            order = np.argsort(text[at], kind="stable")
-            at, n = at[order], n[order]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(a + text[at])), pa.array(h[at].view(np.int64)),
-                 pa.array(n.astype(np.int32))], names=["id", "h", "n"])
+        for a, b, words in blocks(batch.column(2), NOT_SPACE):
+            held.append((batch.column(0)[a:b], batch.column(1)[a:b], *_text_sums(words, common, sizes)))
+            size += len(words) + b - a
+            if size >= GATHERED:
+                yield from sent(held)
+                held, size = [], 0
+    if held:
+        yield from sent(held)
+
+
+def _add_values(rows: pa.Table, values: pa.Table) -> pa.Table:
+    """Sums of each text over the hashes of one part, whose values are given."""
+    ids, texts = flat(rows, "id"), flat(rows, "text")
+    if len(rows) and rows["part"][0].as_py() < 0:
+        sums = [flat(rows, c).to_numpy() for c in _SUMS]
+        copies = np.ones(len(ids), np.int64)
+    else:
+        h, own = flat(rows, "h").to_numpy(), np.repeat(np.arange(len(ids)), flat(rows, "size").to_numpy())
+        keys, at = np.unique(values["h"].to_numpy(), return_inverse=True)
+        is_word, v = values["role"].to_numpy() == WORD, values["v"].to_numpy()
+        place = np.minimum(np.searchsorted(keys, h), max(len(keys) - 1, 0))
+        found = keys[place] == h if len(keys) else np.zeros(len(h), bool)
+        own, place = own[found], place[found]
+        sums = [np.zeros(len(ids))] + [np.bincount(own, np.bincount(at, x, len(keys))[place], len(ids))
+                                       for x in (is_word, v * is_word, v * ~is_word)]
+        copies = np.zeros(len(ids), np.int64)
+    return pa.table({"id": ids, "text": texts, "copies": copies, **dict(zip(_SUMS, sums))})
 
 
 def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str = "doc_id",
@@ -281,32 +311,27 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str
     The tree learns from the rows where ``train`` holds. Returns the id, n_tokens (words and one
     end), n_known (tokens seen in training), train_tokens, base_score (root) and score (tree).
     Words end at ASCII white space, with A-Z in lower case. A null text is an empty one: its end
-    is its only token. Rows that repeat an id are scored apart but share what their less common
-    words and runs add, so ids should be unique. An empty training set knows no token.
+    is its only token. Every row gets a row, also if its id is missing or repeated. An empty
+    training set knows no token.
     """
     tree = fit_tree(docs.where(train), depth, text_col)
     common = _common(tree)
     kind = docs.schema[id_col].dataType.simpleString()
-    is_word, v = F.col("part") == WORD, F.col("n") * F.col("v")
-
-    def joined(sizes: range, values: DataFrame, name: str) -> DataFrame:
-        return stored(docs.select(id_col, text_col)
-                      .mapInArrow(lambda b: _other_runs(b, common, sizes), f"id {kind}, h long, n int")
-                      .join(values.select("h", "part", "v"), "h")
-                      .groupBy("id").agg(F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("_n"),
-                                         F.sum(F.when(is_word, v).otherwise(0.0)).alias("_logs"),
-                                         F.sum(F.when(is_word, 0.0).otherwise(v)).alias("_more")), name)
-
-    # words and longer runs one after the other, so that only one of them is shuffled at a time
-    other = (joined(range(1, 2), tree.values, "word-scores")
-             .union(joined(range(2, depth + 2), tree.values.where(F.col("part") != WORD), "run-scores"))
-             .groupBy("id").agg(*(F.sum(c).alias(c) for c in ("_n", "_logs", "_more"))))
-    own = F.arrow_udf(lambda t: _common_part(t, common, range(1, depth + 2)),
-                      "n_tokens long, n_known long, logs double, more double").asNondeterministic()
+    parts = part_count(tree.tokens // 2)
+    values = tree.values.select("h", F.col("part").alias("role"), "v",
+                                F.shiftrightunsigned("h", 65 - parts.bit_length()).cast("int").alias("part"))
+    # a text is known by its id and its hash, and equal ones are counted: their sums are alike
+    lists = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(text_col).alias("whole")) \
+        .mapInArrow(lambda b: _text_lists(b, common, range(1, depth + 2), parts),
+                    f"part int, id array<{kind}>, text array<long>, size array<int>, h array<long>, "
+                    + ", ".join(f"{c} array<double>" for c in _SUMS))
+    sums = (lists.groupBy("part").cogroup(values.groupBy("part"))
+            .applyInArrow(_add_values, f"id {kind}, text long, copies long, " + ", ".join(f"{c} double" for c in _SUMS))
+            .groupBy("id", "text").agg(*(F.sum(c).alias(c) for c in ("copies", *_SUMS)))
+            .withColumn("copy", F.explode(F.expr("sequence(1L, copies)"))))
     whole = float(np.log10(tree.tokens + tree.distinct + 1))
-    parts = docs.select(F.col(id_col), own(text_col).alias("_own")).select(id_col, "_own.*")
-    base = F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * whole
-    return (parts.join(other, F.col(id_col).eqNullSafe(F.col("id")), "left")
-            .select(id_col, "n_tokens", (F.col("n_known") + F.coalesce("_n", F.lit(0))).alias("n_known"),
-                    F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-                    (base + F.col("more") + F.coalesce("_more", F.lit(0.0))).alias("score")))
+    tokens, known, logs, more = (F.col(c) / F.col("copies") for c in _SUMS)
+    base = logs - tokens * whole
+    return sums.select(F.col("id").alias(id_col), F.round(tokens).cast("long").alias("n_tokens"),
+                       F.round(known).cast("long").alias("n_known"), F.lit(tree.tokens).cast("long").alias("train_tokens"),
+                       base.alias("base_score"), (base + more).alias("score"))

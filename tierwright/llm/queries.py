@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (collocations, decontaminate, host_rules, language_model, licenses, mixing, quality_model, sharding,
-               simhash, substrings, toxicity)
+               simhash, substrings, suffix_dedup, toxicity)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,3 +120,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words most firmly stand together."""
     return collocations.mine_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes that each document loses as repeats of earlier documents, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeated_strings(read_table(spark, sf_dir, "documents"), window=50)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"), "removed")
