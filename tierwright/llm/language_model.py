@@ -301,7 +301,7 @@ def _add_values(rows: pa.Table, values: pa.Table) -> pa.Table:
         sums = [np.zeros(len(ids))] + [np.bincount(own, np.bincount(at, x, len(keys))[place], len(ids))
                                        for x in (is_word, v * is_word, v * ~is_word)]
         copies = np.zeros(len(ids), np.int64)
-    return pa.table({"id": ids, "text": texts, "copies": copies, **dict(zip(_SUMS, sums))})
+    return pa.table({"id": ids, "text": texts, "copies": copies, **{c: x.astype(float) for c, x in zip(_SUMS, sums)}})
 
 
 def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str = "doc_id",
