@@ -153,9 +153,9 @@ def _roll_up(nodes: DataFrame, passed: DataFrame, in_task: int) -> DataFrame:
     node before it (came_from).
     """
     root = nodes.where("depth = 0").first()
-    rest = nodes.select(*_NODE, "parent_conv_id", "weight", *_SUMS,
-                        *(F.lit(0).cast("long").alias(f"above_{c}") for c in _SUMS),
-                        F.lit(root and root.conv_id).cast("long").alias("top_conv"), F.lit(0).cast("long").alias("top_depth"))
+    rest = stored(nodes.select(
+        *_NODE, "parent_conv_id", "weight", *_SUMS, *(F.lit(0).cast("long").alias(f"above_{c}") for c in _SUMS),
+        F.lit(root and root.conv_id).cast("long").alias("top_conv"), F.lit(0).cast("long").alias("top_depth")), "open-nodes")
     finished = []
     while (cut := _cut_large(rest, passed, in_task)) is not None:
         finished.append(cut.where("top_conv is null").select(*_NODE, *(F.col(f"above_{c}").alias(c) for c in _SUMS)))
