@@ -93,7 +93,7 @@ def _run_hashes(tokens: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
 
 
 #: Tokens that a task gathers before it sends their counts on.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 
 
 def _gathered(found: Iterator[tuple[np.ndarray, ...]], parts: int) -> Iterator[pa.RecordBatch]:
