@@ -4,8 +4,8 @@ regular tables and on the small copy with NULLs, repeated rows and keys."""
 import pytest
 
 from helpers import data_dir, diff, duck, duck_rows, spark_rows
-from tierwright.plans import (customers, gates, landing, migration, order_items, orders, products,
-                              quality)
+from tierwright.plans import (customers, gates, histories, landing, migration, order_items, orders, products,
+                              quality, retention)
 
 PAIRS = [
     (orders.order_history_backfill, orders.SILVER_ORDERS_SQL),
@@ -58,6 +58,9 @@ PAIRS = [
     (quality.orphan_lines, quality.ORPHAN_LINES_SQL),
     (order_items.order_items_load, order_items.ORDER_ITEMS_SQL),
     (gates.bronze_load_gate, gates.BRONZE_LOAD_GATE_SQL),
+    (histories.scd2_gaps_overlaps, histories.SCD2_GAPS_OVERLAPS_SQL),
+    (lambda spark, folder: histories.customer_hash_sync(spark, folder).drop("row_hash"), histories.CUSTOMER_HASH_SYNC_SQL),
+    (retention.warehouse_retention, retention.WAREHOUSE_RETENTION_SQL),
 ]
 
 _cons = {}

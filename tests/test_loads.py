@@ -144,3 +144,27 @@ def test_missing_parent_counts_rows_and_keys(spark):
     child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k bigint")
     bad = q.missing_parent(child, spark.createDataFrame([(1,)], "k bigint"), "k")
     assert q.foreign_key_summary(bad, "k") == (3, 1, [2])
+
+
+@pytest.mark.parametrize("run", [loads.run_daily_load, loads.run_task_chain])
+def test_files_in_any_order_equal_rebuild(spark, run):
+    """A load that changed nothing is followed by a file of the same day that was loaded earlier."""
+    from decimal import Decimal as D
+    files = [[(1, 7, "2025-01-05", D(10), "2025-01-06", "a", 5)], [(1, 7, "2025-01-05", D(10), "2025-01-07", "b", 5)],
+             [(1, 7, "2025-01-05", D(99), "2025-01-07", "c", 3), (2, 8, "2025-01-06", D(4), "2025-01-07", "c", 3)],
+             [(1, 7, "2025-01-05", D(12), "2025-01-06", "d", 6)]]
+    wh, arrived = new_run_dir(spark, "any-order"), []
+    for file in (files[i] for i in (0, 1, 2, 3)):
+        arrived += file
+        paths = run(feed_rows(spark, *arrived), rates(spark), wh)
+        want = merge_loads(feed_rows(spark, *arrived)).select(*SILVER_COLUMNS)
+        assert spark_rows(read_published(spark, paths["silver"]).select(*SILVER_COLUMNS)) == spark_rows(want)
+
+
+def test_every_load_has_its_audit_rows(spark):
+    from decimal import Decimal as D
+    feed = feed_rows(spark, (1, 7, "2025-01-05", D(10), "2025-01-06", "a", 1), (1, 7, "2025-01-05", D(10), "2025-01-07", "b", 1))
+    paths = loads.run_daily_load(feed, rates(spark), new_run_dir(spark, "audit"))
+    got = {(str(r.load_date), r.table_name): r.total_rows for r in spark.read.parquet(paths["metrics"]).collect()}
+    assert got == {("2025-01-06", "bronze.orders_raw"): 1, ("2025-01-07", "bronze.orders_raw"): 1,
+                   ("2025-01-06", "silver.orders"): 1, ("2025-01-07", "silver.orders"): 0}

@@ -211,3 +211,23 @@ def audit_diff(past: DataFrame, current: DataFrame) -> DataFrame:
     return (counts.filter(d != 0)
             .select(*cols, F.when(d > 0, F.lit("added")).otherwise(F.lit("removed")).alias("side"),
                     F.abs(d).alias("copies")))
+
+
+def sync_hashes(known: DataFrame | None, extract: DataFrame, key: str, values: Sequence[str], day: Column) -> DataFrame:
+    """The table of keys and row hashes after one more full extract, found without the extract before.
+
+    ``extract`` has one row for each key. ``known`` has the key, row_hash, first_seen, last_changed,
+    change_count and is_deleted; None stands for an empty table. A key changes when it appears,
+    disappears or gets another hash. Hashes name the columns, so a value that moves to another one counts.
+    """
+    fresh = extract.select(key, F.sha2(F.to_json(F.struct(*values)), 256).alias("_hash"))
+    if known is None:
+        return fresh.select(key, F.col("_hash").alias("row_hash"), day.alias("first_seen"), day.alias("last_changed"),
+                            F.lit(1).cast("long").alias("change_count"), F.lit(False).alias("is_deleted"))
+    gone = F.col("_hash").isNull()
+    changed = F.when(gone, ~F.col("is_deleted")).otherwise(
+        F.col("row_hash").isNull() | F.col("is_deleted") | (F.col("row_hash") != F.col("_hash")))
+    return known.join(fresh, key, "full_outer").select(
+        key, F.coalesce("_hash", "row_hash").alias("row_hash"), F.coalesce(F.col("first_seen"), day).alias("first_seen"),
+        F.when(changed, day).otherwise(F.col("last_changed")).alias("last_changed"),
+        (F.coalesce("change_count", F.lit(0)) + changed.cast("long")).alias("change_count"), gone.alias("is_deleted"))

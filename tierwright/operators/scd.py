@@ -187,3 +187,27 @@ def scd3_update(stored: DataFrame, batch: DataFrame, key: str, value: str, date_
                             ["_in_batch", *order_cols], current_col, "_moved", changed_col)
     return (walked.join(stored.select(key, F.col(previous_col).alias("_before")), key, "left")
             .select(key, current_col, F.coalesce("_moved", "_before").alias(previous_col), changed_col))
+
+
+def coverage_faults(history: DataFrame, key: str) -> DataFrame:
+    """Runs of days on which a key has several versions (overlap), or none between two versions (gap).
+
+    Returns the key, kind, from_date and to_date, both included; to_date is NULL when an overlap never
+    ends. Versions are swept by date: each adds one where it begins and takes one away on the day after
+    its end, so a key with many versions costs a sort and no comparison of pairs. A version without
+    ``effective_date``, or that ends before it begins, covers no day.
+    """
+    sound = history.where(F.coalesce(F.col("end_date") >= F.col("effective_date"), F.col("effective_date").isNotNull()))
+    steps = (sound.select(key, F.col("effective_date").alias("day"), F.lit(1).alias("step"))
+             .union(sound.where("end_date is not null").select(key, F.date_add("end_date", 1), F.lit(-1)))
+             .groupBy(key, "day").agg(F.sum("step").alias("step")))
+    by_day = Window.partitionBy(key).orderBy("day")
+    kinds = (steps.withColumn("versions", F.sum("step").over(by_day)).withColumn("until", F.lead("day").over(by_day))
+             .withColumn("kind", F.when(F.col("versions") > 1, "overlap")
+                         .when((F.col("versions") == 0) & F.col("until").isNotNull(), "gap")))
+    turns = ~F.col("kind").eqNullSafe(F.lag("kind").over(by_day))
+    return (kinds.withColumn("run", F.sum(turns.cast("int")).over(by_day)).where("kind is not null")
+            .groupBy(key, "kind", "run")
+            .agg(F.min("day").alias("from_date"),
+                 F.when(F.count("until") == F.count(F.lit(1)), F.date_sub(F.max("until"), 1)).alias("to_date"))
+            .drop("run"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,11 @@ def apply_mappings(spark: SparkSession, config: DataFrame, read_source, target_r
     """Apply every active mapping; reject mappings naming missing columns.
 
     ``read_source(name)`` returns a source table; each applied target is
-    written under ``target_root`` and the report gives the rows written and
-    the target columns (or the missing source columns) in code-point order.
+    written under ``target_root``, a new folder of this run, and holds the rows of
+    all its mappings. The report gives the rows written and the target columns
+    (or the missing source columns) in code-point order.
     """
-    report = []
+    report, held = [], Counter()
     for source_table, target_table, mapping in active_mappings(config):
         src = read_source(source_table)
         missing = sorted(c for c in mapping if c not in src.columns)
@@ -41,8 +44,9 @@ def apply_mappings(spark: SparkSession, config: DataFrame, read_source, target_r
             report.append((source_table, target_table, "rejected", 0, ",".join(missing)))
             continue
         path = f"{target_root}/{target_table}"
-        apply_mapping(src, mapping).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path).count()
+        apply_mapping(src, mapping).write.mode("append" if held[path] else "overwrite").parquet(path)
+        written = spark.read.parquet(path).count() - held[path]
+        held[path] += written
         report.append((source_table, target_table, "applied", written,
                        ",".join(sorted(mapping.values()))))
     return spark.createDataFrame(report, RESULT_SCHEMA)
