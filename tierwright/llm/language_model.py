@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from .bitmaps import Bitmap, bitmap_of
 from .key_lists import flat, list_rows, merge_parts, part_count, part_of
-from .store import stored
+from .store import discard, stored
 from .words import NOT_SPACE, Words, blocks, mix
 
 #: Occurrences that a run needs to be in the tree, in a corpus of any size.
@@ -155,8 +155,10 @@ def _frequent_runs(texts: DataFrame, size: int, shorter: Bitmap, parts: int) ->
     """(h, n, context, tail) of all runs of ``size`` tokens that occur often enough."""
     own = None
     if size <= 3:  # most short runs are rare: their hashes alone are counted first
-        own = bitmap_of(_counted(texts, lambda w: _find_runs(w, size, shorter, None, False), parts, LEAST_COUNT,
-                                 "frequent-runs"))
+        frequent = _counted(texts, lambda w: _find_runs(w, size, shorter, None, False), parts, LEAST_COUNT,
+                            "frequent-runs")
+        own = bitmap_of(frequent)
+        discard(frequent)
     return _counted(texts, lambda w: _find_runs(w, size, shorter, own, True), parts, LEAST_COUNT, "run-counts", 2)
 
 
@@ -179,6 +181,7 @@ def fit_tree(texts: DataFrame, depth: int = DEPTH, text_col: str = "text") -> Tr
             .join(shorter.select(F.col("h").alias("context"), F.col("n").alias("whole")), "context")
             .select("h", "n", "context", "whole", "usual",
                     F.log10((F.col("n") - DISCOUNT) / F.col("whole")).alias("share")), "run-shares")
+        discard(runs)
         left, usual = (F.greatest(1 - F.sum(F.pow(F.lit(10.0), F.col(c))), F.lit(1e-9)) for c in ("share", "usual"))
         # divergence from the words that usually follow, summed over the frequent followers and the rest
         states = stored(
@@ -192,6 +195,7 @@ def fit_tree(texts: DataFrame, depth: int = DEPTH, text_col: str = "text") -> Tr
             shares.join(states.select("context", "rest"), "context", "left")
             .select("h", "n", F.when(F.col("rest").isNull(), F.col("usual")).otherwise(F.col("share")).alias("p"),
                     (F.col("share") - F.col("usual") - F.col("rest")).alias("v")), "run-values")
+        discard(shares)
         values += [states.select(F.col("context").alias("h"), "n", F.lit(CONTEXT), F.col("rest")),
                    shorter.where("v is not null").select("h", "n", F.lit(RUN), "v")]
         if shorter.isEmpty():
