@@ -57,6 +57,7 @@ PAIRS = [
     (quality.row_count_check, quality.ROW_COUNT_CHECK_SQL),
     (quality.orphan_lines, quality.ORPHAN_LINES_SQL),
     (order_items.order_items_load, order_items.ORDER_ITEMS_SQL),
+    (order_items.fact_order_items_build, order_items.FACT_ORDER_ITEMS_SQL),
     (gates.bronze_load_gate, gates.BRONZE_LOAD_GATE_SQL),
     (histories.scd2_gaps_overlaps, histories.SCD2_GAPS_OVERLAPS_SQL),
     (lambda spark, folder: histories.customer_hash_sync(spark, folder).drop("row_hash"), histories.CUSTOMER_HASH_SYNC_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwright.operators.as_of import join_latest_version
 from tierwright.plans.orders import CURRENT_ORDERS_SQL, current_orders
 from tierwright.session import ensure_utc, new_run_dir
 from tierwright.sources.files import persisted
@@ -38,19 +39,41 @@ def judge_items(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
                     F.when(clash, F.array(F.lit("conflicting_lines"))).otherwise(F.col("reasons")).alias("reasons")))
 
 
-def order_items_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write accepted order lines to silver order_items and the others, with all reasons, to quarantine."""
+def order_items_load(spark: SparkSession, source_dir: str, target: str | None = None,
+                     orders: DataFrame | None = None) -> DataFrame:
+    """Write accepted order lines to silver order_items and the others, with all reasons, to quarantine.
+
+    ``orders`` are the current silver orders, which are built from the feed when not given.
+    """
     ensure_utc(spark)
     base = target or new_run_dir(spark, "order-items")
     lines = read_table(spark, source_dir, "order_lines") \
         .select("order_id", "line_no", "product_id", "quantity", "unit_price")
-    judged = persisted(judge_items(lines, current_orders(spark, source_dir),
+    judged = persisted(judge_items(lines, current_orders(spark, source_dir) if orders is None else orders,
                                    read_table(spark, source_dir, "price_updates")), "order-items")
     judged.filter(F.size("reasons") > 0).write.parquet(f"{base}/quarantine/order_items")
     judged.filter(F.size("reasons") == 0).drop("reasons").write.parquet(f"{base}/silver/order_items")
     return spark.read.parquet(f"{base}/silver/order_items")
 
 
+def fact_order_items_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the gold fact of order items, each with its product's list price on the order's date.
+
+    A price counts from its own date, however late it was loaded.
+    """
+    ensure_utc(spark)
+    base = target or new_run_dir(spark, "order-item-facts")
+    orders = persisted(current_orders(spark, source_dir).select("order_id", "customer_id", "order_date"), "current-orders")
+    items = order_items_load(spark, source_dir, base, orders).join(orders, "order_id")
+    prices = (read_table(spark, source_dir, "price_updates").where(F.col("price").isNotNull())
+              .withColumnsRenamed({"price": "list_price", "price_date": "list_price_date"}))
+    priced = join_latest_version(items, prices, "product_id", "order_date", "list_price_date", ["list_price"], ["_loaded_at"])
+    (priced.select("order_id", "line_no", "product_id", "customer_id", "order_date", "quantity", "unit_price",
+                   (F.col("quantity") * F.col("unit_price")).alias("item_amount"), "list_price", "list_price_date")
+     .write.parquet(f"{base}/gold/fact_order_items"))
+    return spark.read.parquet(f"{base}/gold/fact_order_items")
+
+
 # DuckDB statement of the accepted lines, used as an independent check.
 ORDER_ITEMS_SQL = f"""
 WITH good AS (
@@ -59,3 +82,14 @@ WITH good AS (
     AND order_id IN (SELECT order_id FROM ({CURRENT_ORDERS_SQL})))
 SELECT * FROM good QUALIFY count(*) OVER (PARTITION BY order_id, line_no) = 1
 """
+
+# DuckDB statement of the fact: each item looks up the last price up to its order's date.
+FACT_ORDER_ITEMS_SQL = f"""
+WITH items AS ({ORDER_ITEMS_SQL}), current_rows AS ({CURRENT_ORDERS_SQL}),
+i AS (SELECT items.*, c.customer_id, c.order_date FROM items JOIN current_rows c USING (order_id))
+SELECT i.order_id, i.line_no, i.product_id, i.customer_id, i.order_date, i.quantity, i.unit_price,
+       i.quantity * i.unit_price, p.price, p.price_date
+FROM i LEFT JOIN price_updates p ON p.product_id = i.product_id AND p.price IS NOT NULL AND p.price_date <= i.order_date
+QUALIFY row_number() OVER (PARTITION BY i.order_id, i.line_no
+                           ORDER BY p.price_date DESC NULLS LAST, p._loaded_at DESC, p.price DESC) = 1
+"""

@@ -187,14 +187,18 @@ def load_deadline_check(spark: SparkSession, source_dir: str) -> DataFrame:
                                          "minutes_late", "on_time")
 
 
-def change_latency_p99(spark: SparkSession, source_dir: str) -> DataFrame:
-    """99th-percentile delivery latency of change events per day, under 60 s."""
+def timed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readable change events with a change time, each delivered record once."""
     recs = _t(spark, source_dir, "order_changes").dropDuplicates(list(cdc.RECORD_ID))
     parsed = cdc.parse_changes(recs)
-    events = parsed.filter(F.col("kind").isin("valid", "reject")
-                           & (F.col("reason").isNull() | (F.col("reason") != "bad_json"))
-                           & F.col("ts_ms").isNotNull())
-    return q.latency_p99(events, "ts_ms", "broker_time")
+    return parsed.filter(F.col("kind").isin("valid", "reject")
+                         & (F.col("reason").isNull() | (F.col("reason") != "bad_json"))
+                         & F.col("ts_ms").isNotNull())
+
+
+def change_latency_p99(spark: SparkSession, source_dir: str) -> DataFrame:
+    """99th-percentile delivery latency of change events per day, under 60 s."""
+    return q.latency_p99(timed_changes(spark, source_dir), "ts_ms", "broker_time")
 
 
 LOAD_CHECK_COLUMNS = ("customer_id", "order_date", "order_amount", "status")
