@@ -39,10 +39,11 @@ def write_observed(df: DataFrame, path: str, null_limit: float = NULL_LIMIT) ->
     started = time.monotonic()
     df.observe(seen, F.count(F.lit(1)).alias("n"), *counts).write.parquet(path)
     minutes = (time.monotonic() - started) / 60
-    n = seen.get["n"]
+    found = seen.get
+    n = found["n"]
     if not n:
         return 0, None, dict.fromkeys(df.columns), False, minutes
-    shares = {c: (n - seen.get[f"c{i}"]) / n for i, c in enumerate(df.columns)}
+    shares = {c: (n - found[f"c{i}"]) / n for i, c in enumerate(df.columns)}
     return n, sum(shares.values()) / len(shares), shares, max(shares.values()) <= null_limit, minutes
 
 
