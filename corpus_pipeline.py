@@ -29,11 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest id.
 
-    Of rows that repeat this id, one stays.
+    Texts are compared whatever their ids, so documents that lack an id or share one are lost
+    only to near duplicates. One without id stays only if its whole group has none. Of rows
+    that repeat id and text, one stays.
     """
-    found = simhash.near_duplicates(docs, shingle=3, distance=2)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    text, unnamed, number = own = [free_name(docs, c) for c in ("_text", "_unnamed", "_number")]
+    marked = docs.withColumns({text: F.xxhash64("text"), unnamed: F.col("doc_id").isNull(),
+                               number: F.coalesce("doc_id", F.lit(0))})
+    groups = simhash.near_duplicates(marked, id_col=text, text_col="text", shingle=3, distance=2) \
+        .select(text, "component_id").distinct()
+    first = marked.groupBy(text).agg(F.min(F.struct(unnamed, number)).alias("_first"))
+    kept = groups.join(first, text).groupBy("component_id").agg(F.min(F.struct("_first", text)).alias("_kept")) \
+        .select(f"_kept.{text}", "_kept._first.*")
+    return marked.join(kept, own, "left_semi").dropDuplicates(own).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from samples import ODD, prose
@@ -15,15 +16,20 @@ def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(0)
     for n in (1, 2, 5):
         scores, moves = rng.normal(size=n) * 2, rng.normal(size=4)
-        total, toxic = 0.0, np.zeros(n)
+        total, toxic, moved = 0.0, np.zeros(n), np.zeros((3, n - 1))
         for y in itertools.product((0, 1), repeat=n):
             steps = sum({(0, 1): moves[1], (1, 0): moves[2], (1, 1): moves[3]}.get(p, 0) for p in zip(y, y[1:]))
             weight = math.exp(np.dot(scores, y) + moves[0] * y[0] + steps)
             total += weight
             toxic += weight * np.array(y)
+            for i, pair in enumerate(zip(y, y[1:])):
+                if any(pair):
+                    moved[[(0, 1), (1, 0), (1, 1)].index(pair), i] += weight
         starts = np.zeros(2 * n, bool)
         starts[[0, n]] = True
         assert np.allclose(toxicity.marginals(np.tile(scores, 2), starts, moves), np.tile(toxic / total, 2))
+        found = toxicity.move_marginals(np.tile(scores, 2), starts, moves)
+        assert np.allclose(found[:, :n - 1], moved / total) and np.allclose(found[:, n:], moved / total)
 
 
 def test_toxic_words_are_found_in_new_texts(spark, corpus, rng):
@@ -97,6 +103,18 @@ def test_mixture_meets_its_targets(spark, rng):
     assert 0.15 < sum(ids[i] for i in range(0, 600, 2)) / 300 < 0.45
 
 
+@pytest.mark.parametrize("share", [0.2, 0.05, 0.01])
+def test_rare_domains_reach_their_share(spark, rng, share):
+    rows = [(i, prose(rng, 30) + (" fine text" if i % 2 else " spam junk") * 5) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "good" if i % 2 else "bad") for i in range(600)], "doc_id long, domain string")
+    for keep in ("good", None):
+        rates = mixing.mix_to_targets(docs, labels, {"good": 1 - share, "bad": share}, keep=keep)
+        bad, n, texts = rates.agg(F.sum(F.col("tokens") * F.col("copies") * F.col("p")[1]), F.sum(F.col("tokens") * F.col("copies")),
+                                  F.sum("copies")).first()
+        assert abs(bad / n - share) < 4 * math.sqrt(share / texts) + 0.002
+
+
 def test_suffix_tree_scores(spark, corpus, rng):
     texts = ["the cat sat on the mat " * 5 + prose(rng, 5) for _ in range(60)]
     docs = corpus(*texts)

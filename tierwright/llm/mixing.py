@@ -12,6 +12,7 @@ All of it is DataFrame work without Python on the executors.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -31,8 +32,8 @@ REAL = 15.0
 STEPS, CLOSE = 40, 1e-3
 #: All words of a text together weigh as much as so many, since they don't speak independently.
 VOICES = 8
-#: A rate this close to a whole number is that number, so that no document is lost or repeated
-#: for the fit's last decimals.
+#: A document of the domain that is kept whole goes in once if its rate is this close to 1, so that
+#: none is lost or repeated for small doubts about its domain.
 ROUNDING = 0.1
 
 
@@ -137,7 +138,7 @@ def fit_rates(known: DataFrame, targets: Sequence[float], keep: int | None = Non
     """Gradient steps that bring the expected totals of ``known`` (tokens, p) to the target shares.
 
     The corpus keeps its size, or with ``keep`` the domain of that number keeps its tokens and
-    the others are set in proportion to it.
+    the others are set in proportion to it. Warns with the shares reached if they miss the targets.
     """
     n = len(targets)
 
@@ -158,6 +159,10 @@ def fit_rates(known: DataFrame, targets: Sequence[float], keep: int | None = Non
     while len(steps) < STEPS and max((abs(a - b) for a, b in zip(now, wanted)), default=0) > CLOSE * whole:
         steps.append([(a - b) / s if s > 0 else 0.0 for a, b, s in zip(now, wanted, start)])
         now = totals(steps)
+    off = [abs(a - whole * t / sum(targets)) for a, t in zip(now, targets)]
+    if max(off, default=0) > CLOSE * whole:
+        warnings.warn("no rates meet the target shares; reached: "
+                      + ", ".join(f"{a / max(sum(now), 1e-300):.4f}" for a in now), stacklevel=2)
     return steps
 
 
@@ -169,7 +174,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     ``labelled`` has the id and the domain of some documents; ``targets`` gives each domain's
     share of tokens. Returns the id, a digest of the text, tokens, p (an array in the order of
     ``targets``), domain (the likeliest), rate, and copies: how often the document goes into the
-    mixed corpus. Copies are drawn by a hash of id and text and equal the rate on average.
+    mixed corpus. Copies are drawn by a hash of id and text and equal the rate on average; only
+    documents of the domain ``keep`` with a rate near 1 go in exactly once.
 
     Rows that repeat both id and text are one row here. Null texts have no
     tokens and the domains' usual shares. Domains without a labelled document get nearly no
@@ -179,13 +185,13 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     weights, shares = fit_word_weights(docs, labelled, domains, id_col, text_col)
     known = stored(add_domains(docs, weights, shares, id_col, text_col), "domain-shares")
     steps = fit_rates(known, list(targets.values()), domains.index(keep) if keep else None)
-    near = F.when(F.abs(F.col("rate") - F.round("rate")) <= ROUNDING, F.round("rate"))
+    whole = F.when((F.col("domain") == F.lit(keep)) & (F.abs(F.col("rate") - 1) <= ROUNDING), F.lit(1))
     draw = F.pmod(F.xxhash64("id", "digest", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     best = F.array_position("p", F.array_max("p"))
     return (known.withColumn("rate", _rate(F.col("p"), steps))
-            .select(F.col("id").alias(id_col), "digest", "tokens", "p",
-                    F.element_at(F.lit(domains), best.cast("int")).alias("domain"), "rate",
-                    F.coalesce(near, F.floor(F.col("rate") + draw)).cast("int").alias("copies")))
+            .withColumn("domain", F.element_at(F.lit(domains), best.cast("int")))
+            .select(F.col("id").alias(id_col), "digest", "tokens", "p", "domain", "rate",
+                    F.coalesce(whole, F.floor(F.col("rate") + draw)).cast("int").alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id",

@@ -87,14 +87,8 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndar
     return out.T.reshape(-1)[:n]
 
 
-def marginals(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Forward-backward probability that each word is toxic.
-
-    ``scores`` are the words' own scores, ``starts`` marks the first word of each text;
-    texts do not influence each other.
-    """
-    if not len(scores):
-        return np.zeros(0)
+def _messages(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's own odds of being toxic, those with all words before it, and those of all words after it."""
     odds = np.exp(np.clip(scores, -30, 30))
     start, enter, leave, stay = np.exp(np.clip(moves, -30, 30))
     one = np.ones(len(odds))
@@ -105,10 +99,36 @@ def marginals(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.n
     after = np.append(odds[1:], 0.0)[::-1]
     backward = _scan(np.where(last, 1, leave), np.where(last, 0, stay * after),
                      one, np.where(last, 0, enter * after))[::-1]
+    return odds, forward, backward
+
+
+def marginals(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Forward-backward probability that each word is toxic.
+
+    ``scores`` are the words' own scores, ``starts`` marks the first word of each text;
+    texts do not influence each other.
+    """
+    if not len(scores):
+        return np.zeros(0)
+    _, forward, backward = _messages(scores, starts, moves)
     both = forward * backward
     return both / (1 + both)
 
 
+def move_marginals(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Probabilities that a word and the next are clean and toxic, toxic and clean, or both toxic.
+
+    One column for each two neighbours; where a new text starts between them, it means nothing.
+    """
+    if not len(scores):
+        return np.zeros((3, 0))
+    odds, forward, backward = _messages(scores, starts, moves)
+    _, enter, leave, stay = np.exp(np.clip(moves, -30, 30))
+    before, after = forward[:-1], (odds * backward)[1:]
+    joint = np.stack([enter * after, leave * before, stay * before * after])
+    return joint / (1 + joint.sum(axis=0))
+
+
 def _word_scores(chain: Chain, features: np.ndarray) -> np.ndarray:
     slot = (features >> np.uint64(48)).astype(np.int64)
     return chain.bias + np.where(chain.keys[slot] == features, chain.weights[slot], 0).sum(axis=1)
@@ -191,12 +211,11 @@ def _ascend(chain: Chain, train: list[tuple]) -> None:
             error = np.where(known, label - p, 0)
             gradient[:SLOTS] += np.bincount(slot, error[word], minlength=SLOTS)
             gradient[SLOTS] += error.sum()
-            # moves: labelled against expected pairs of neighbours, by their marginals
+            # moves: labelled against expected pairs of neighbours
             inner = ~starts[1:] & known[1:]
-            for k, (x, y) in enumerate((((1 - label[:-1]) * label[1:], (1 - p[:-1]) * p[1:]),
-                                        (label[:-1] * (1 - label[1:]), p[:-1] * (1 - p[1:])),
-                                        (label[:-1] * label[1:], p[:-1] * p[1:]))):
-                gradient[SLOTS + 2 + k] += (x - y)[inner].sum()
+            labelled = np.stack([(1 - label[:-1]) * label[1:], label[:-1] * (1 - label[1:]), label[:-1] * label[1:]])
+            expected = move_marginals(chain.bias + scores, starts, chain.moves)
+            gradient[SLOTS + 2:] += (labelled - expected)[:, inner].sum(axis=1)
             gradient[SLOTS + 1] += error[starts].sum()
         gradient /= max(total, 1)
         gradient[:SLOTS] -= RIDGE * chain.weights / max(np.count_nonzero(chain.keys), 1)
