@@ -13,7 +13,7 @@ CONTENT = ("order_id", "customer_id", "order_date", "order_amount", "status", "r
 SAMPLE_COMPARED = ("customer_id", "order_date", "order_amount", "status", "run_date")
 
 
-def _sides(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def both_outputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     ensure_utc(spark)
     return (read_table(spark, source_dir, "legacy_orders").select(*CONTENT),
             read_table(spark, source_dir, "migrated_orders").select(*CONTENT))
@@ -21,25 +21,25 @@ def _sides(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def reconcile_counts(spark: SparkSession, source_dir: str, tolerance: int = 100) -> DataFrame:
     """Row counts of both outputs; passes when they differ by less than the tolerance."""
-    legacy, migrated = _sides(spark, source_dir)
+    legacy, migrated = both_outputs(spark, source_dir)
     return rc.reconcile_counts(legacy, migrated, tolerance)
 
 
 def reconcile_hashes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row contents whose copies do not match one-for-one between the outputs."""
-    legacy, migrated = _sides(spark, source_dir)
+    legacy, migrated = both_outputs(spark, source_dir)
     return rc.reconcile_hashes(legacy, migrated, CONTENT)
 
 
 def reconcile_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column-by-column comparison of a repeatable key-hash sample."""
-    legacy, migrated = _sides(spark, source_dir)
+    legacy, migrated = both_outputs(spark, source_dir)
     return rc.reconcile_sample(legacy, migrated, "order_id", SAMPLE_COMPARED)
 
 
 def dual_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Match verdict per business day of the dual run."""
-    legacy, migrated = _sides(spark, source_dir)
+    legacy, migrated = both_outputs(spark, source_dir)
     return rc.dual_run_report(legacy, migrated, CONTENT).select(
         "run_date", "legacy_rows", "migrated_rows", "mismatched_contents", "match")
 
@@ -49,7 +49,7 @@ EXCEPT_ORDER = ("order_id", "run_date", "order_amount", "status", "customer_id",
 
 def migrated_except_rows(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
     """Up to ``limit`` distinct rows found in only one output, per direction."""
-    legacy, migrated = _sides(spark, source_dir)
+    legacy, migrated = both_outputs(spark, source_dir)
     new_only = rc.except_rows(migrated, legacy, EXCEPT_ORDER, limit)
     old_only = rc.except_rows(legacy, migrated, EXCEPT_ORDER, limit)
     cols = ["side", "position", *CONTENT]
@@ -61,7 +61,7 @@ def migration_reconciliation(spark: SparkSession, source_dir: str,
                              review_dir: str | None = None) -> DataFrame:
     """Counts, content and sample checks in one report; the unmatched rows of
     each check are kept for review."""
-    legacy, migrated = _sides(spark, source_dir)
+    legacy, migrated = both_outputs(spark, source_dir)
     counts = rc.reconcile_counts(legacy, migrated).select(
         F.lit("row_count").alias("check"), F.col("difference").alias("observed"), "passed")
     unmatched = rc.reconcile_hashes(legacy, migrated, CONTENT)
@@ -79,7 +79,7 @@ def migration_reconciliation(spark: SparkSession, source_dir: str,
 
 
 # DuckDB statements of the same results, used as independent checks.
-_COPIES = """
+CONTENT_COPIES_SQL = """
 SELECT order_id, customer_id, order_date, order_amount, status, run_date,
        sum(l) AS legacy_copies, sum(m) AS migrated_copies
 FROM (SELECT *, 1 AS l, 0 AS m FROM legacy_orders
@@ -91,13 +91,13 @@ SELECT l AS legacy_rows, m AS migrated_rows, abs(l - m) AS difference, abs(l - m
 FROM (SELECT (SELECT count(*) FROM legacy_orders) AS l, (SELECT count(*) FROM migrated_orders) AS m)
 """
 
-RECONCILE_HASHES_SQL = f"SELECT * FROM ({_COPIES}) WHERE legacy_copies <> migrated_copies"
+RECONCILE_HASHES_SQL = f"SELECT * FROM ({CONTENT_COPIES_SQL}) WHERE legacy_copies <> migrated_copies"
 
 DUAL_RUN_REPORT_SQL = f"""
 SELECT run_date, sum(legacy_copies) AS legacy_rows, sum(migrated_copies) AS migrated_rows,
        count(*) FILTER (WHERE legacy_copies <> migrated_copies) AS mismatched_contents,
        count(*) FILTER (WHERE legacy_copies <> migrated_copies) = 0 AS match
-FROM ({_COPIES}) GROUP BY run_date
+FROM ({CONTENT_COPIES_SQL}) GROUP BY run_date
 """
 
 _SAMPLED = "CAST(('0x' || substr(md5(CAST(order_id AS VARCHAR)), 1, 8)) AS UBIGINT) % 10 = 0"
