@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwright.session import ensure_utc, new_run_dir
 
 from tierwright.streaming import changes as sc
-from tierwright.streaming import history
+from tierwright.streaming import history, totals
 
 
 def _records(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -60,3 +60,11 @@ def order_scd2_stream(spark: SparkSession, source_dir: str, out_dir: str | None
     for _ in range(2):
         history.run_history_stream(_records(spark, source_dir), f"{base}/tables", f"{base}/checkpoint")
     return history.order_history(spark, f"{base}/tables")
+
+
+def customer_totals_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order count and total amount of each customer, maintained from the change stream."""
+    base = out_dir or new_run_dir(spark, "customer-totals")
+    for _ in range(2):
+        totals.run_totals_stream(_records(spark, source_dir), f"{base}/tables", f"{base}/checkpoint")
+    return totals.customer_totals(spark, f"{base}/tables")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tierwright.operators import cdc
 from tierwright.sources.files import exists
+from tierwright.streaming.buckets import BucketTable
 
 CHANGE_RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -141,44 +142,44 @@ def run_change_capture(records: DataFrame, out_dir: str, checkpoint: str,
 
 # ------------------------------------------------------------ current state
 
-def state_updates(records: DataFrame) -> DataFrame:
-    """Each order's last event so far (by ts_ms, partition, offset), kept in
-    the streaming state store; in update mode only keys a batch touched are
-    emitted. The last event carries its op, so deletes are remembered."""
-    valid = cdc.valid_changes(cdc.parse_changes(records))
-    return cdc.last_event_per_key(valid, "order_id",
-                                  keep=("op", "after")).select(
-        "order_id", F.struct("ts_ms", "partition_id", "record_offset", "op", "after")
-        .alias("last"))
+def order_events(root: str) -> BucketTable:
+    """Stored table of each order's last event so far; it carries its op, so deletes are remembered."""
+    return BucketTable(root, "order_id", "order_id bigint, last struct<ts_ms: bigint, partition_id: int, "
+                       f"record_offset: bigint, op: string, after: {cdc.ORDER_IMAGE.simpleString()}>")
+
+
+def last_events(valid: DataFrame) -> DataFrame:
+    """Each order's last event by time, partition and offset, as rows of :func:`order_events`."""
+    return valid.groupBy("order_id").agg(
+        F.max(F.struct("ts_ms", "partition_id", "record_offset", "op", "after")).alias("last"))
 
 
 def state_batch(state_dir: str) -> Callable[[DataFrame, int], None]:
-    """Write a batch's updated keys as that batch's delta of the state table.
+    """Micro-batch writer that upserts the last event of the batch's orders into the state table."""
+    table = order_events(state_dir)
 
-    The delta folder is named by batch id and overwritten on a replay, and
-    the state table is the greatest event per key over all deltas, so a
-    replay changes nothing.
-    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        new = last_events(cdc.valid_changes(cdc.parse_changes(batch))).persist()
+        try:
+            both = table.read_before(batch_id, new).unionByName(new)
+            table.write(batch_id, both.groupBy("order_id").agg(F.max("last").alias("last")))
+        finally:
+            new.unpersist()
     return write
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Orders whose last event is a create or update, with its after image."""
-    deltas = spark.read.parquet(state_dir)
-    last = deltas.groupBy("order_id").agg(F.max("last").alias("last"))
-    return (last.filter(F.col("last.op").isin("c", "u"))
-                .select("order_id", F.col("last.after.customer_id").alias("customer_id"),
-                        F.col("last.after.amount").alias("order_amount"),
-                        F.col("last.after.status").alias("status"),
-                        F.timestamp_millis(F.col("last.ts_ms")).alias("last_ts")))
+    return (order_events(state_dir).read(spark).filter(F.col("last.op").isin("c", "u"))
+            .select("order_id", F.col("last.after.customer_id").alias("customer_id"),
+                    F.col("last.after.amount").alias("order_amount"),
+                    F.col("last.after.status").alias("status"),
+                    F.timestamp_millis(F.col("last.ts_ms")).alias("last_ts")))
 
 
 def run_state_stream(records: DataFrame, state_dir: str, checkpoint: str,
                      trigger: str | None = None) -> str:
-    _run(state_updates(records), state_batch(state_dir), checkpoint, trigger, None,
-         output_mode="update")
+    _run(records, state_batch(state_dir), checkpoint, trigger, None)
     return state_dir
 
 

@@ -28,6 +28,12 @@ def tag_history_events(records: DataFrame) -> DataFrame:
         F.when(F.col("ts_ms").isNull(), "missing_ts_ms")))
 
 
+def write_rejects(tagged: DataFrame, path: str) -> None:
+    """Write a batch's rejects with their raw value and reason, each record once."""
+    tagged.filter(F.col("reason").isNotNull()).select(*cdc.RECORD_ID, "reason", "raw_value", "broker_time") \
+        .dropDuplicates(list(cdc.RECORD_ID)).write.mode("overwrite").parquet(path)
+
+
 def last_per_day(events: DataFrame) -> DataFrame:
     """Each order's last event of a UTC day, by time, partition and offset."""
     day = F.timestamp_millis("ts_ms").cast("date")
@@ -62,8 +68,7 @@ def history_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         part = f"batch_id={batch_id}"
         tagged = tag_history_events(batch).persist()
         try:
-            tagged.filter(F.col("reason").isNotNull()).select(*cdc.RECORD_ID, "reason", "raw_value", "broker_time") \
-                .dropDuplicates(list(cdc.RECORD_ID)).write.mode("overwrite").parquet(f"{out_dir}/rejects/{part}")
+            write_rejects(tagged, f"{out_dir}/rejects/{part}")
             last_per_day(tagged.filter(F.col("reason").isNull())) \
                 .write.mode("overwrite").parquet(f"{out_dir}/days/{part}")
         finally:
