@@ -5,7 +5,7 @@ import pytest
 
 from helpers import data_dir, diff, duck, duck_rows, spark_rows
 from tierwright.plans import (customers, gates, histories, landing, migration, order_items, orders, products,
-                              quality, repair, retention)
+                              quality, repair, retention, silver_gate)
 
 PAIRS = [
     (orders.order_history_backfill, orders.SILVER_ORDERS_SQL),
@@ -51,6 +51,8 @@ PAIRS = [
     (migration.reconcile_sample, migration.RECONCILE_SAMPLE_SQL),
     (migration.migrated_except_rows, migration.MIGRATED_EXCEPT_ROWS_SQL),
     (repair.migrated_orders_repair, repair.MIGRATED_ORDERS_REPAIR_SQL),
+    (silver_gate.silver_publish_gate, silver_gate.SILVER_PUBLISH_GATE_SQL),
+    (histories.silver_orders_restore, histories.SILVER_ORDERS_RESTORE_SQL),
     (products.product_price_scd3, products.PRODUCT_PRICE_SCD3_SQL),
     (quality.quality_dashboard, quality.QUALITY_DASHBOARD_SQL),
     (quality.latest_audit_runs, quality.LATEST_AUDIT_RUNS_SQL),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.operators.cdc import sync_hashes
+from tierwright.operators.cdc import as_of_load, sync_hashes
 from tierwright.operators.scd import coverage_faults
+from tierwright.operators.silver_orders import SILVER_COLUMNS, merge_loads
 from tierwright.plans import customers, orders
 from tierwright.session import ensure_utc, new_run_dir
 from tierwright.sources.files import persisted
@@ -14,6 +15,8 @@ from tierwright.sources.tables import read_table
 
 #: Days that a quoted price holds, the first included, unless it is the product's last.
 QUOTE_DAYS = 14
+#: A moment between two runs of one day's load.
+RESTORED_MOMENT = "2025-05-31 02:30:00"
 CUSTOMER_VALUES = ("cust_name", "email", "address", "country", "segment")
 
 
@@ -59,6 +62,20 @@ def customer_hash_sync(spark: SparkSession, source_dir: str, bronze: str | None
     return known if known is not None else sync_hashes(None, snapshots, "cust_id", CUSTOMER_VALUES, F.col("snapshot_date"))
 
 
+def silver_orders_restore(spark: SparkSession, source_dir: str, moment: str = RESTORED_MOMENT,
+                          target: str | None = None) -> DataFrame:
+    """Silver orders as they stood at ``moment``, written beside the live table, which stays as it is.
+
+    They are rebuilt from the bronze rows that had been loaded by then, so versions that later
+    rows opened are gone and those that later rows closed are current again.
+    """
+    then = as_of_load(orders.order_feed(spark, source_dir), moment)
+    path = target or new_run_dir(spark, "restored-orders")
+    merge_loads(then).select(*SILVER_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+
 # DuckDB statements of the same results, used as independent checks: every version is spread over its
 # days up to a horizon, and each extract is compared with the one before.
 SCD2_GAPS_OVERLAPS_SQL = f"""
@@ -95,3 +112,7 @@ SELECT cust_id, min(d) FILTER (here) AS first_seen,
        count(*) FILTER (here <> was OR here AND r IS DISTINCT FROM old) AS change_count, NOT arg_max(here, k) AS is_deleted
 FROM marked GROUP BY cust_id
 """
+
+SILVER_ORDERS_RESTORE_SQL = (
+    f"WITH loaded AS (SELECT * FROM order_feed WHERE _loaded_at <= TIMESTAMPTZ '{RESTORED_MOMENT}+00') "
+    f"SELECT * FROM ({orders.SILVER_ORDERS_SQL.replace('order_feed', 'loaded')})")
