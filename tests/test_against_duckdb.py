@@ -58,6 +58,13 @@ PAIRS = [
     (quality.latest_audit_runs, quality.LATEST_AUDIT_RUNS_SQL),
     (quality.load_deadline_check, quality.LOAD_DEADLINE_CHECK_SQL),
     (quality.row_count_check, quality.ROW_COUNT_CHECK_SQL),
+    (orders.orders_with_customer_as_of, orders.ORDERS_WITH_CUSTOMER_AS_OF_SQL),
+    (quality.foreign_key_check, quality.FOREIGN_KEY_CHECK_SQL),
+    (quality.value_rules_check, quality.VALUE_RULES_CHECK_SQL),
+    (quality.uniqueness_check, quality.UNIQUENESS_CHECK_SQL),
+    (quality.scd2_integrity_check, quality.SCD2_INTEGRITY_CHECK_SQL),
+    (quality.freshness_check, quality.FRESHNESS_CHECK_SQL),
+    (quality.quality_alerts, quality.QUALITY_ALERTS_SQL),
     (quality.orphan_lines, quality.ORPHAN_LINES_SQL),
     (order_items.order_items_load, order_items.ORDER_ITEMS_SQL),
     (order_items.fact_order_items_build, order_items.FACT_ORDER_ITEMS_SQL),

@@ -16,6 +16,7 @@ from tierwright.operators import gold
 from tierwright.operators.scd import scd2_current
 from tierwright.operators.silver_customers import merge_snapshots
 from tierwright.operators.silver_orders import SILVER_COLUMNS, merge_loads
+from tierwright.plans.customers import SILVER_CUSTOMERS_SQL
 from tierwright.session import ensure_utc, out_dir
 from tierwright.sources.files import (persisted, publish, publish_partitions, read_partitions,
                                       read_published)
@@ -419,3 +420,9 @@ ORDERS_MISSING_CUSTOMER_SQL = f"""
 SELECT order_id, customer_id, order_date FROM ({CURRENT_ORDERS_SQL}) o
 WHERE NOT EXISTS (SELECT 1 FROM ({_CURRENT_CUSTOMERS_SQL}) c WHERE c.customer_id = o.customer_id)
 """
+
+ORDERS_WITH_CUSTOMER_AS_OF_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, c.address, c.effective_date
+FROM ({CURRENT_ORDERS_SQL}) o LEFT JOIN ({SILVER_CUSTOMERS_SQL}) c
+  ON c.customer_id = o.customer_id AND o.order_date BETWEEN c.effective_date AND coalesce(c.end_date, DATE '9999-01-01')
+"""

@@ -13,8 +13,9 @@ from tierwright.functions.columns import ORDER_STATUSES, month_start
 from tierwright.operators import cdc, gold
 from tierwright.operators import quality as q
 from tierwright.operators.scd import scd2_current
-from tierwright.plans.orders import (CURRENT_ORDERS_SQL, current_customers, silver_customers,
-                                     silver_orders)
+from tierwright.plans.customers import SILVER_CUSTOMERS_SQL
+from tierwright.plans.orders import (CURRENT_ORDERS_SQL, SILVER_ORDERS_SQL, current_customers,
+                                     silver_customers, silver_orders)
 from tierwright.session import ensure_utc, new_run_dir
 from tierwright.sources.files import persisted, publish, read_published
 from tierwright.sources.tables import read_table
@@ -367,3 +368,65 @@ ORPHAN_LINES_SQL = f"""
 SELECT DISTINCT * FROM order_lines l
 WHERE NOT EXISTS (SELECT 1 FROM ({CURRENT_ORDERS_SQL}) o WHERE o.order_id = l.order_id)
 """
+
+_STATUSES = ", ".join(f"('{status}')" for status in ORDER_STATUSES)
+
+VALUE_RULES_CHECK_SQL = f"""
+WITH s(v) AS (VALUES {_STATUSES}), r(c, n, total) AS (
+  SELECT 'amount_positive', count(*) FILTER (order_amount <= 0), count(*) FROM order_feed
+  UNION ALL SELECT 'not_future', count(*) FILTER (order_date > DATE '{RUN_DATE}'), count(*) FROM order_feed
+  UNION ALL SELECT 'status_accepted', count(*) FILTER (status IS NULL OR status NOT IN (SELECT v FROM s)), count(*) FROM order_feed
+  UNION ALL SELECT 'statuses_present', (SELECT count(*) FROM s WHERE v NOT IN (SELECT status FROM order_feed WHERE status IS NOT NULL)), 1
+  UNION ALL SELECT 'discount_range', count(*) FILTER (discount_pct NOT BETWEEN 0 AND 1), count(*) FROM discount_rates)
+SELECT c, n / total, 0.0, n, n = 0 FROM r
+"""
+
+UNIQUENESS_CHECK_SQL = f"""
+WITH r(t, k, n) AS (
+  SELECT 'order_lines', 'order_id,line_no', (SELECT count(*) FROM order_lines) - count(*)
+  FROM (SELECT DISTINCT order_id, line_no FROM order_lines)
+  UNION ALL SELECT 'customer_snapshots', 'cust_id,snapshot_date', (SELECT count(*) FROM customer_snapshots) - count(*)
+  FROM (SELECT DISTINCT cust_id, snapshot_date FROM customer_snapshots)
+  UNION ALL SELECT 'silver.orders', 'order_id,effective_date', count(*) - count(DISTINCT (order_id, effective_date))
+  FROM ({SILVER_ORDERS_SQL}))
+SELECT t, k, n, n = 0 FROM r
+"""
+
+SCD2_INTEGRITY_CHECK_SQL = f"""
+WITH h AS (SELECT 'silver.orders' AS t, order_id AS id, effective_date AS a, end_date AS b, is_current FROM ({SILVER_ORDERS_SQL})
+  UNION ALL SELECT 'silver.customers', customer_id, effective_date, end_date, is_current FROM ({SILVER_CUSTOMERS_SQL})),
+r(t, c, n) AS (
+  SELECT t, 'single_current', count(*) FILTER (k > 1) FROM (SELECT t, count(*) FILTER (is_current) AS k FROM h GROUP BY t, id) GROUP BY t
+  UNION ALL SELECT t, 'scd2_dates', count(*) FILTER (CASE WHEN is_current THEN b IS NOT NULL ELSE b IS NULL OR b < a END) FROM h GROUP BY t)
+SELECT t, c, n, n = 0 FROM r
+"""
+
+FRESHNESS_CHECK_SQL = f"""
+WITH r(c, layer, seen, most) AS (
+  SELECT 'freshness', 'bronze', (epoch_us(TIMESTAMPTZ '{NOW}+00') - epoch_us(max(_loaded_at))) / 60000000.0, 60.0 FROM order_feed
+  UNION ALL SELECT 'recent', 'silver', DATE '{RUN_DATE}' - max(order_date), 1.0 FROM ({CURRENT_ORDERS_SQL}))
+SELECT c, layer, seen, most, coalesce(seen <= most, FALSE) FROM r
+"""
+
+QUALITY_ALERTS_SQL = f"""
+WITH late AS (SELECT run_id, minutes_late FROM ({LOAD_DEADLINE_CHECK_SQL})),
+r AS (SELECT *, lag(total_rows) OVER w AS before,
+             avg(load_duration_minutes) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS usual
+      FROM {_RUNS} JOIN late USING (run_id) WINDOW w AS (PARTITION BY table_name ORDER BY metric_date, run_id))
+SELECT run_id, 'row_drop', 'critical', table_name, metric_date, total_rows / before, 0.8 FROM r WHERE before > 0 AND total_rows / before < 0.8
+UNION ALL SELECT run_id, 'late', 'critical', table_name, metric_date, minutes_late, 0.0 FROM r WHERE minutes_late > 0
+UNION ALL SELECT run_id, 'null_rate', 'warning', table_name, metric_date, null_pct, 0.02 FROM r WHERE null_pct > 0.02
+UNION ALL SELECT run_id, 'slow', 'warning', table_name, metric_date, load_duration_minutes / usual, 2.0 FROM r
+          WHERE usual > 0 AND load_duration_minutes / usual > 2
+"""
+
+FOREIGN_KEY_CHECK_SQL = """
+WITH bad(c, id) AS (
+  SELECT 'orders_customer', customer_id FROM order_feed o
+  WHERE NOT EXISTS (SELECT 1 FROM customer_snapshots s WHERE s.cust_id = o.customer_id)
+  UNION ALL SELECT 'lines_product', product_id FROM order_lines l
+  WHERE NOT EXISTS (SELECT 1 FROM price_updates p WHERE p.product_id = l.product_id))
+SELECT c, count(bad.c), count(DISTINCT id),
+       coalesce(list_sort(list(DISTINCT id) FILTER (id IS NOT NULL))[1:10], []), count(bad.c) = 0
+FROM (VALUES ('orders_customer'), ('lines_product')) checks(c) LEFT JOIN bad USING (c) GROUP BY c
+"""
