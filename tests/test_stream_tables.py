@@ -3,7 +3,10 @@
 import json
 import random
 
+import pytest
+
 from helpers import spark_rows
+from tierwright.plans import streams
 from tierwright.session import new_run_dir
 from tierwright.streaming import changes, totals
 from tierwright.streaming.buckets import BucketTable
@@ -71,3 +74,17 @@ def test_batch_rewrites_only_its_buckets_and_can_be_replayed(spark):
         upsert(2, rows((7, "c")))
     upsert(3, rows())
     assert table.read(spark).count() == 50
+
+
+@pytest.mark.parametrize("job, columns, want", [
+    (streams.change_stream_dedup, ["order_id", "record_offset"], {(1, 0), (1, 1), (2, 2)}),
+    (streams.order_state_from_stream, ["order_id", "customer_id"], {(1, 8), (2, 8)}),
+    (streams.customer_totals_stream, ["customer_id", "order_count"], {(8, 2)}),
+])
+def test_change_table_of_several_files_is_read_whole(spark, job, columns, want):
+    source = new_run_dir(spark, "change-table")
+    for offset, (order, op, customer) in enumerate([(1, "c", 7), (1, "u", 8), (2, "c", 8)]):
+        value = {"op": op, "ts_ms": 1735689600000 + offset, "after": {"order_id": order, "customer_id": customer, "amount": offset}}
+        spark.createDataFrame([("t", 0, offset, None, json.dumps(value).encode(), None)], changes.CHANGE_RECORD_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{source}/order_changes.parquet")
+    assert {tuple(r) for r in job(spark, source).select(*columns).collect()} == want

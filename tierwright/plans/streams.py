@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.session import ensure_utc, new_run_dir
-
+from tierwright.sources.tables import table_path
 from tierwright.streaming import changes as sc
 from tierwright.streaming import history, totals
 
@@ -18,8 +18,8 @@ from tierwright.streaming import history, totals
 def _records(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     ensure_utc(spark)
     opts = {"maxFilesPerTrigger": str(max_files)} if max_files else None
-    return sc.read_change_stream(spark, source_dir.rstrip("/"), "order_changes.parquet",
-                                 options=opts)
+    # a pattern, since a stream takes a plain path for a folder, and the table may be one file
+    return sc.read_change_stream(spark, table_path(source_dir, "{order_changes}"), options=opts)
 
 
 def order_change_capture_stream(spark: SparkSession, source_dir: str,
