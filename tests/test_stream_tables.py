@@ -78,6 +78,7 @@ def test_batch_rewrites_only_its_buckets_and_can_be_replayed(spark):
 
 @pytest.mark.parametrize("job, columns, want", [
     (streams.change_stream_dedup, ["order_id", "record_offset"], {(1, 0), (1, 1), (2, 2)}),
+    (streams.order_change_capture_stream, ["record_offset", "op"], {(0, "c"), (1, "u"), (2, "c")}),
     (streams.order_state_from_stream, ["order_id", "customer_id"], {(1, 8), (2, 8)}),
     (streams.customer_totals_stream, ["customer_id", "order_count"], {(8, 2)}),
 ])
