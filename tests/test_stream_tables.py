@@ -80,6 +80,7 @@ def test_batch_rewrites_only_its_buckets_and_can_be_replayed(spark):
     (streams.change_stream_dedup, ["order_id", "record_offset"], {(1, 0), (1, 1), (2, 2)}),
     (streams.order_change_capture_stream, ["record_offset", "op"], {(0, "c"), (1, "u"), (2, "c")}),
     (streams.order_state_from_stream, ["order_id", "customer_id"], {(1, 8), (2, 8)}),
+    (streams.order_scd2_stream, ["order_id", "customer_id"], {(1, 8), (2, 8)}),
     (streams.customer_totals_stream, ["customer_id", "order_count"], {(8, 2)}),
 ])
 def test_change_table_of_several_files_is_read_whole(spark, job, columns, want):
