@@ -46,6 +46,17 @@ def spark_rows(df):
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
+def counted(df):
+    """``df`` with a counter of the rows that are built of it."""
+    built = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema), built
+
+
 def duck(scale_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

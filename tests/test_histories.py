@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import spark_rows
+from helpers import counted, spark_rows
 from tierwright.operators.cdc import sync_hashes
 from tierwright.operators.scd import coverage_faults
 from tierwright.plans import mappings, retention
@@ -41,6 +41,13 @@ def test_faults_equal_a_count_of_each_day(spark):
     assert any(w[1] == "gap" for w in want) and any(w[3] is None for w in want)
 
 
+def test_faults_are_found_in_one_pass(spark):
+    rows = [(1, on(0), on(4)), (1, on(5), on(9)), (1, on(10), None), (2, on(0), on(4)), (2, on(6), None)]
+    history, built = counted(spark.createDataFrame(rows, "id int, effective_date date, end_date date"))
+    assert [tuple(r) for r in coverage_faults(history, "id").collect()] == [(2, "gap", on(5), on(5))]
+    assert built.value == len(rows)
+
+
 def test_hashes_tell_changes_from_copies(spark):
     def extract(*rows):
         return spark.createDataFrame(rows, "id int, a string, b string")

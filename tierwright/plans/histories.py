@@ -36,7 +36,9 @@ def scd2_gaps_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
                  ("price_quotes", "product_id", price_quotes(read_table(spark, source_dir, "price_updates")))]
     found = None
     for name, key, history in histories:
-        faults = coverage_faults(history, key).select(F.lit(name).alias("table_name"), F.col(key).alias("record_id"),
+        # stored first, so that no task has to build a history and check it at once
+        periods = persisted(history.select(key, "effective_date", "end_date"), "periods")
+        faults = coverage_faults(periods, key).select(F.lit(name).alias("table_name"), F.col(key).alias("record_id"),
                                                       "kind", "from_date", "to_date")
         found = faults if found is None else found.union(faults)
     return found
