@@ -5,11 +5,12 @@ import random
 
 import pytest
 
-from helpers import spark_rows
+from helpers import counted, spark_rows
 from tierwright.plans import streams
 from tierwright.session import new_run_dir
 from tierwright.streaming import changes, totals
 from tierwright.streaming.buckets import BucketTable
+from tierwright.streaming.files import append_new_files
 
 
 def walk_totals(events):
@@ -90,3 +91,13 @@ def test_change_table_of_several_files_is_read_whole(spark, job, columns, want):
         spark.createDataFrame([("t", 0, offset, None, json.dumps(value).encode(), None)], changes.CHANGE_RECORD_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{source}/order_changes.parquet")
     assert {tuple(r) for r in job(spark, source).select(*columns).collect()} == want
+
+
+def test_files_are_appended_once_without_a_sample(spark):
+    bronze = new_run_dir(spark, "bronze-files")
+    rows = spark.range(60).selectExpr("concat('f', id % 5) _source_file", "id _row_number", "date_add('2025-01-01', int(id % 5 / 2)) load_date")
+    for part in ("f0", "f3"), ("f0", "f1", "f2", "f3", "f4"):
+        landed, built = counted(rows.where(rows["_source_file"].isin(*part)))
+        append_new_files(landed, bronze)
+        assert built.value == 12 * len(part)
+    assert spark_rows(spark.read.parquet(bronze)) == spark_rows(rows)
