@@ -140,6 +140,25 @@ def test_rows_that_share_an_id_are_scored_apart(spark):
     assert len({r.base_score for r in got if r.n_tokens == 5}) == 1
 
 
+def test_lookups_of_a_block_travel_as_one_row_for_each_part(spark, rng, monkeypatch):
+    """Their number may not grow with texts times parts."""
+    add, made = language_model._add_values, spark.sparkContext.accumulator(0)
+
+    def counted(rows, values):
+        found = add(rows, values)
+        made.add(len(found))
+        return found
+
+    docs = spark.createDataFrame([(i, prose(rng, 40)) for i in range(2000)], "doc_id long, text string").coalesce(1)
+    plain = {r.doc_id: r for r in language_model.score_texts(docs, F.lit(True)).collect()}
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 1.0)
+    monkeypatch.setattr(language_model, "TURN_TOKENS", 1 << 14)
+    monkeypatch.setattr(language_model, "_add_values", counted)
+    got = language_model.score_texts(docs, F.lit(True)).collect()
+    assert len(got) == 2000 and all(math.isclose(r.score, plain[r.doc_id].score, rel_tol=1e-9) for r in got)
+    assert 0 < made.value <= language_model.TURNS * (8 + 1)
+
+
 def test_scores_of_nothing(corpus):
     assert language_model.score_texts(corpus().limit(0), F.lit(True)).count() == 0
     untrained = language_model.score_texts(corpus("a b"), F.lit(False)).collect()
